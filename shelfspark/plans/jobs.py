@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import coerce_number, first_number, normalize_period, tag_partner
 from shelfspark.operators import aliases as al
-from shelfspark.operators import geo, quality, reports, sketches, trends
+from shelfspark.operators import geo, grids, quality, reports, sketches, trends, unpivot
 from shelfspark.operators import measures as ms
 from shelfspark.sources.tables import SITE_FACT_TABLES, TIDY_TABLES, SourceTables
 
@@ -380,3 +380,63 @@ def approx_heavy_locations(spark: SparkSession, folder: str) -> DataFrame:
 def approx_partner_site_reach(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return sketches.partner_site_reach(trends.monthly_books(t.reading_logs, t.site_aliases), t.site_registry)
+
+
+# Raw workbook grids ----------------------------------------------------------
+
+def clean_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return grids.clean_cells(SourceTables(spark, folder).sheet_grid)
+
+
+def sheet_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    return grids.sheet_dimensions(SourceTables(spark, folder).sheet_grid)
+
+
+def score_sheet_sections(spark: SparkSession, folder: str) -> DataFrame:
+    return grids.score_sheet_sections(SourceTables(spark, folder).sheet_grid)
+
+
+def section_rows_until_stop(spark: SparkSession, folder: str) -> DataFrame:
+    rows = grids.section_rows(SourceTables(spark, folder).sheet_grid, unpivot.ENROLLMENT_SHEET,
+                              unpivot.ENROLLMENT_SECTIONS)
+    return rows.select("workbook", "section_start", "row_idx")
+
+
+def year_header_cells(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return grids.year_header_cells(t.sheet_grid, t.sheet_catalog)
+
+
+def split_assessment_labels(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return grids.split_assessment_labels(t.sheet_grid, t.sheet_catalog)
+
+
+def dissemination_list_unpivot(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return unpivot.dissemination_list(t.sheet_grid, t.partner_code_list())
+
+
+def usage_block_unpivot(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return unpivot.usage_blocks(t.sheet_grid, t.partner_code_list())
+
+
+def enrollment_block_unpivot(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return unpivot.enrollment_blocks(t.sheet_grid, t.partner_code_list())
+
+
+def reading_log_block_unpivot(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return unpivot.reading_log_blocks(t.sheet_grid, t.partner_code_list())
+
+
+def paired_scores_unpivot(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return unpivot.paired_scores(t.sheet_grid, t.partner_code_list())
+
+
+def assessment_year_melt(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return unpivot.assessment_year_melt(t.sheet_grid, t.sheet_catalog)
