@@ -52,12 +52,9 @@ EXPORT_HEADINGS = (
     ("longitude", "Longitude"),
 )
 
-MASTER_ORDER = (
-    F.col("partner").asc_nulls_last(),
-    F.col("ecosystem_type").asc_nulls_last(),
-    F.col("location_name").asc_nulls_last(),
-    F.col("location_key").asc_nulls_last(),
-)
+def master_order() -> list:
+    """Report order: partner, type, name (nulls last), key to break ties."""
+    return [F.col(c).asc_nulls_last() for c in ("partner", "ecosystem_type", "location_name", "location_key")]
 
 
 def combine_site_facts(registry: DataFrame, distribution: DataFrame, enrollment_latest: DataFrame,

@@ -51,7 +51,7 @@ def build_site_master(spark: SparkSession, folder: str, output_dir: str | None =
     out = job_dir(spark, "site_master", folder, output_dir)
     master = mst.build_master(t.site_registry, t.site_aliases, t.dissemination, t.enrollment,
                               t.library_usage, t.reading_logs)
-    stored = _write_parquet(master.orderBy(*mst.MASTER_ORDER), f"{out}/master")
+    stored = _write_parquet(master.orderBy(*mst.master_order()), f"{out}/master")
     write_csv(mst.dashboard_export(stored).orderBy(*[
         F.col(c).asc_nulls_last() for c in ("Partner", "Ecosystem Type", "Location Name", "location_key")]),
         f"{out}/dashboard_export")
@@ -65,7 +65,7 @@ def build_notebook_master(spark: SparkSession, folder: str, output_dir: str | No
     out = job_dir(spark, "notebook_master", folder, output_dir)
     master = mst.build_master(t.site_registry, t.site_aliases, t.dissemination, t.enrollment,
                               t.library_usage, t.reading_logs, columns=mst.NOTEBOOK_MASTER_COLUMNS)
-    return _write_parquet(master.orderBy(*mst.MASTER_ORDER), f"{out}/master")
+    return _write_parquet(master.orderBy(*mst.master_order()), f"{out}/master")
 
 
 def stack_tidy_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -164,3 +164,41 @@ def convert_workbook_archive(spark: SparkSession, folder: str, output_dir: str |
         c = stored[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def restartable_log_load(spark: SparkSession, folder: str, output_dir: str | None = None,
+                         n_chunks: int = 8, stop_after_chunks: int | None = None) -> DataFrame:
+    """Load the reading logs workbook by workbook into a target table that a
+    stop and restart neither loses nor doubles.
+
+    The target is partitioned by workbook and written with dynamic partition
+    overwrite, so writing a workbook again replaces its rows. A commit log
+    records the workbooks whose write finished; a rerun skips them (anti
+    join) and redoes only the rest. Pending workbooks are grouped into
+    ``n_chunks`` hash buckets, one write per bucket, so progress is saved
+    bucket by bucket while every workbook is loaded in full.
+    ``stop_after_chunks`` ends the run early (as a stop would).
+    """
+    out = job_dir(spark, "restartable_log_load", folder, output_dir)
+    target, commits = f"{out}/target", f"{out}/committed_workbooks"
+    logs = SourceTables(spark, folder).reading_logs
+    try:
+        committed = spark.read.schema("workbook string").parquet(commits)
+    except Exception:
+        committed = spark.createDataFrame([], "workbook string")
+    pending = logs.join(committed, "workbook", "left_anti").withColumn(
+        "_chunk", F.pmod(F.xxhash64("workbook"), F.lit(n_chunks)))
+    done = 0
+    for chunk in range(n_chunks):
+        if stop_after_chunks is not None and done >= stop_after_chunks:
+            break
+        part = pending.where(F.col("_chunk") == chunk).drop("_chunk")
+        (part.select(*[c for c in logs.columns if c != "workbook"], "workbook")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("workbook").parquet(target))
+        part.select("workbook").distinct().write.mode("append").parquet(commits)
+        done += 1
+    try:
+        return spark.read.schema(SCHEMAS["reading_logs"]).parquet(target).select(*logs.columns)
+    except Exception:
+        return spark.createDataFrame([], SCHEMAS["reading_logs"])
