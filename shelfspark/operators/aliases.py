@@ -65,3 +65,83 @@ def unmatched_locations(dissemination: DataFrame, aliases: DataFrame) -> DataFra
         )
     )
     return per_spelling.join(alias_lookup(aliases), on="location", how="left_anti")
+
+
+def alias_components(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Group site keys linked, directly or through chains, by shared alias
+    spellings: one row per key with its component (smallest key in it) and
+    the component's numbers of distinct keys and spellings.
+
+    Connected components of the spelling-key graph by label propagation:
+    each round, every spelling takes the smallest label of its keys and
+    every key the smallest label of its spellings. Rounds are joins and
+    partial aggregations; each round's labels are checkpointed to the shared
+    checkpoint folder to cut the lineage. Only the number of changed labels
+    (a single count) returns to the driver to decide whether to stop.
+    """
+    from shelfspark.session import checkpoint_root
+
+    checkpoint_root(aliases.sparkSession)
+    edges = aliases.select("location", "location_key").distinct().checkpoint(eager=True)
+    labels = edges.select("location_key").distinct().withColumn("component", F.col("location_key"))
+    for _ in range(max_rounds):
+        per_spelling = edges.join(labels, "location_key").groupBy("location").agg(
+            F.min("component").alias("component"))
+        updated = (edges.join(per_spelling, "location").groupBy("location_key")
+                   .agg(F.min("component").alias("component")).checkpoint(eager=True))
+        changed = (updated.alias("n").join(labels.alias("o"), "location_key")
+                   .where(F.col("n.component") != F.col("o.component")).count())
+        labels = updated
+        if changed == 0:
+            break
+    sizes = edges.join(labels, "location_key").groupBy("component").agg(
+        F.count_distinct("location_key").alias("component_keys"),
+        F.count_distinct("location").alias("component_spellings"))
+    return labels.join(sizes, "component").select(
+        "location_key", "component", "component_keys", "component_spellings")
+
+
+def spelling_key(c) -> "F.Column":
+    """Loose comparison form of a spelling: lower case, letters and digits
+    only, so case, spacing, punctuation and a missing space after the colon
+    no longer matter."""
+    return F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", "")
+
+
+def fuzzy_alias_suggestions(registry: DataFrame, aliases: DataFrame, *facts: DataFrame) -> DataFrame:
+    """Suggest registry sites for fact spellings that match no alias exactly.
+
+    Unmatched spellings (non-subtotal, over the given fact tables) are
+    compared with every alias spelling and every ``<partner>: <name>`` of
+    the registry through their loose form (``spelling_key``). A loose form
+    naming one key gives a suggestion; one naming several keys is reported
+    with all its candidates counted but no single pick. Equal loose forms are
+    an equi-join, so no spelling is compared with every site.
+    """
+    lookup = alias_lookup(aliases)
+    unmatched = None
+    for df in facts:
+        books = F.col("books_distributed") if "books_distributed" in df.columns else F.lit(None).cast("bigint")
+        part = (df.where(F.col("location").isNotNull() & (F.col("location") != "TOTAL"))
+                .groupBy("location").agg(F.count(F.lit(1)).alias("n_rows"),
+                                         F.sum(F.coalesce(books, F.lit(0))).alias("books")))
+        unmatched = part if unmatched is None else unmatched.unionByName(part)
+    unmatched = (unmatched.groupBy("location").agg(F.sum("n_rows").alias("n_rows"),
+                                                   F.sum("books").cast("bigint").alias("books_distributed"))
+                 .join(lookup, "location", "left_anti")
+                 .withColumn("loose", spelling_key(F.col("location"))))
+    candidates = (
+        aliases.select(spelling_key(F.col("location")).alias("loose"), "location_key")
+        .unionByName(registry.select(
+            spelling_key(F.concat_ws(": ", "partner", "location_name")).alias("loose"), "location_key"))
+        .where(F.col("loose") != "")
+        .groupBy("loose")
+        .agg(F.count_distinct("location_key").alias("n_candidates"),
+             F.min("location_key").alias("_first"))
+    )
+    matched = unmatched.join(candidates, "loose")
+    names = registry.select("location_key", "location_name", "partner")
+    return (matched.withColumn("location_key", F.when(F.col("n_candidates") == 1, F.col("_first")))
+            .join(names, "location_key", "left")
+            .select("location", "location_key", "location_name", "partner", "n_candidates", "n_rows",
+                    "books_distributed"))

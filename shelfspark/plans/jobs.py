@@ -440,3 +440,15 @@ def paired_scores_unpivot(spark: SparkSession, folder: str) -> DataFrame:
 def assessment_year_melt(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return unpivot.assessment_year_melt(t.sheet_grid, t.sheet_catalog)
+
+
+# Alias graph -----------------------------------------------------------------
+
+def alias_components(spark: SparkSession, folder: str) -> DataFrame:
+    return al.alias_components(SourceTables(spark, folder).site_aliases)
+
+
+def fuzzy_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return al.fuzzy_alias_suggestions(t.site_registry, t.site_aliases,
+                                      *[t.table(n) for n in SITE_FACT_TABLES])
