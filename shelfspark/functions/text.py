@@ -45,17 +45,18 @@ def normalize_period(c: Column | str) -> Column:
     ``Fall YYYY``, or the label without spaces (``Summer2024``).
 
     Blank, ``nan``, ``total`` and ``totals`` give null. The rule is idempotent.
+    Surrounding white space is stripped and every space removed (which also
+    turns ``2021 - 2022`` into ``2021-2022``) in a single regex pass.
     """
-    s = strip_ws(c)
-    squeezed = F.replace(F.replace(s, F.lit(" - "), F.lit("-")), F.lit(" "), F.lit(""))
-    prefix = F.regexp_extract(squeezed, r"^([0-9]{4})[-/]([0-9]{2,4})", 0)
+    raw = _col(c)
+    squeezed = F.regexp_replace(raw, rf"(?U)^{_WS}+|{_WS}+\z| ", "")
+    null_word = raw.rlike(rf"(?iU)^{_WS}*({'|'.join(NULL_PERIOD_WORDS)}){_WS}*$")
+    years = F.regexp_extract(squeezed, r"^[0-9]{4}[-/][0-9]{0,2}([0-9]{2})", 1)
     return (
-        F.when(_col(c).isNull(), F.lit(None).cast("string"))
-        .when((s == "") | F.lower(s).isin(*NULL_PERIOD_WORDS), F.lit(None).cast("string"))
+        F.when((squeezed == "") | null_word, F.lit(None).cast("string"))
         .when(squeezed.rlike(r"(?i)^fall[0-9]{4}$"),
               F.concat(F.lit("Fall "), F.substring(squeezed, 5, 4)))
-        .when(prefix != "",
-              F.concat(F.substring(prefix, 1, 4), F.lit("-"), F.substring(prefix, -2, 2)))
+        .when(years != "", F.concat(F.substring(squeezed, 1, 4), F.lit("-"), years))
         .otherwise(squeezed)
     )
 

@@ -51,7 +51,8 @@ def site_distribution(dissemination: DataFrame, aliases: DataFrame) -> DataFrame
 def _latest_row(facts: DataFrame, aliases: DataFrame, order: list[Column]) -> DataFrame:
     """Per site, the fact row that is greatest under ``order``.
 
-    ``max(struct(...))`` is an ordinary aggregate, so it is computed partially
+    Derived sort fields are projected before the aggregation (one evaluation
+    per row, inside generated code). ``max(struct(...))`` is an ordinary aggregate, so it is computed partially
     on the map side (per spelling, then per key) instead of sorting a site's
     rows in one task. Struct comparison puts nulls lowest, field by field.
     """
@@ -76,10 +77,11 @@ def latest_enrollment(enrollment: DataFrame, aliases: DataFrame) -> DataFrame:
     above all; ties go to the later arrival, then the greater workbook, then
     the larger count (null lowest). The chosen row wins even with a null count.
     """
-    period = normalize_period("period")
-    order = [*_period_rank(period), F.col("received_at"), F.col("workbook"),
+    facts = enrollment.select("location", normalize_period("period").alias("np"), "received_at", "workbook",
+                              "enrollment_count")
+    order = [*_period_rank(F.col("np")), F.col("received_at"), F.col("workbook"),
              F.col("enrollment_count")]
-    latest = _latest_row(enrollment, aliases, order)
+    latest = _latest_row(facts, aliases, order)
     return latest.select(
         "location_key",
         F.col("best.period").alias("enrollment_period"),
@@ -91,10 +93,11 @@ def latest_usage(library_usage: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per site, the library-usage figures of its latest period, raw and with
     their first numbers extracted. Ordering as in ``latest_enrollment``, with
     the three raw figures as the last tie-breakers."""
-    period = normalize_period("period")
-    order = [*_period_rank(period), F.col("received_at"), F.col("workbook"),
+    facts = library_usage.select("location", normalize_period("period").alias("np"), "received_at", "workbook",
+                                 "circulation", "program_attendance", "visitation")
+    order = [*_period_rank(F.col("np")), F.col("received_at"), F.col("workbook"),
              F.col("circulation"), F.col("program_attendance"), F.col("visitation")]
-    latest = _latest_row(library_usage, aliases, order)
+    latest = _latest_row(facts, aliases, order)
     return latest.select(
         "location_key",
         F.col("best.period").alias("circulation_period"),
@@ -110,10 +113,11 @@ def site_log_totals(reading_logs: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per site: total books read and participants meeting the minimum over
     all its reading-log rows; unusable values count 0, so a site whose values
     are all unusable gets 0 rather than null."""
-    per_spelling = reading_logs.groupBy("location").agg(
-        F.sum(F.coalesce(coerce_number("books_read"), F.lit(0.0))).alias("b"),
-        F.sum(F.coalesce(coerce_number("met_minimum"), F.lit(0.0))).alias("m"),
-    )
+    per_spelling = reading_logs.select(
+        "location",
+        F.coalesce(coerce_number("books_read"), F.lit(0.0)).alias("b"),
+        F.coalesce(coerce_number("met_minimum"), F.lit(0.0)).alias("m"),
+    ).groupBy("location").agg(F.sum("b").alias("b"), F.sum("m").alias("m"))
     return (
         _resolve_reduced(per_spelling, aliases)
         .groupBy("location_key")
