@@ -167,7 +167,7 @@ def convert_workbook_archive(spark: SparkSession, folder: str, output_dir: str |
 
 
 def restartable_log_load(spark: SparkSession, folder: str, output_dir: str | None = None,
-                         n_chunks: int = 8, stop_after_chunks: int | None = None) -> DataFrame:
+                         n_chunks: int = 4, stop_after_chunks: int | None = None) -> DataFrame:
     """Load the reading logs workbook by workbook into a target table that a
     stop and restart neither loses nor doubles.
 
@@ -176,7 +176,9 @@ def restartable_log_load(spark: SparkSession, folder: str, output_dir: str | Non
     records the workbooks whose write finished; a rerun skips them (anti
     join) and redoes only the rest. Pending workbooks are grouped into
     ``n_chunks`` hash buckets, one write per bucket, so progress is saved
-    bucket by bucket while every workbook is loaded in full.
+    bucket by bucket while every workbook is loaded in full. Each bucket
+    scans the source again; with a source partitioned by workbook the
+    bucket filter prunes files instead, and ``n_chunks=1`` is one pass.
     ``stop_after_chunks`` ends the run early (as a stop would).
     """
     out = job_dir(spark, "restartable_log_load", folder, output_dir)

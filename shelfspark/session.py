@@ -60,8 +60,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source_dir: str, output_dir: str | None = None) -> str:
-    """A per-job, per-source output folder, stable across reruns."""
+    """A per-job, per-source output folder, stable across reruns of the same
+    library version (streaming checkpoints are only valid for the plan that
+    wrote them, so a new version starts a fresh folder)."""
     if output_dir:
         return output_dir.rstrip("/")
+    from shelfspark import __version__
+
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
-    return f"{output_root(spark)}/{job}/{tag}"
+    return f"{output_root(spark)}/{job}/v{__version__}-{tag}"

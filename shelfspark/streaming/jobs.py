@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.text import coerce_number, first_number, normalize_period
 from shelfspark.operators import master as mst
 from shelfspark.operators.aliases import alias_lookup
-from shelfspark.operators.measures import share_pct, total_activity
+from shelfspark.operators.measures import share_pct
 from shelfspark.session import job_dir
 from shelfspark.sources.tables import SourceTables, read_stream
 from shelfspark.streaming.sinks import current_rows, run_to_completion, upsert_batches
@@ -51,8 +51,9 @@ def streaming_latest_usage(spark: SparkSession, folder: str, output_dir: str | N
     arrive in any order; a late row may replace an earlier choice."""
     results, checkpoint = _paths(spark, "stream_latest_usage", folder, output_dir)
     t = SourceTables(spark, folder)
-    usage = read_stream(spark, folder, "library_usage", max_files_per_trigger)
-    period = normalize_period("period")
+    usage = read_stream(spark, folder, "library_usage", max_files_per_trigger).withColumn(
+        "np", normalize_period("period"))
+    period = F.col("np")
     best = F.max(F.struct(period.isNull().alias("p_null"), period.alias("period"), "received_at", "workbook",
                           "circulation", "program_attendance", "visitation")).alias("best")
     latest = usage.join(alias_lookup(t.site_aliases), "location").groupBy("location_key").agg(best)
@@ -108,11 +109,11 @@ def _site_fact_stream(spark: SparkSession, folder: str, aliases: DataFrame,
 
     d = read("dissemination").where(F.col("location") != "TOTAL").select(
         "location", "_src", F.col("books_distributed").alias("d_books"), F.col("category").alias("d_cat"))
-    e_period = normalize_period("period")
-    e = read("enrollment").select(
+    e_period = F.col("np")
+    e = read("enrollment").withColumn("np", normalize_period("period")).select(
         "location", "_src", F.struct(e_period.isNull().alias("p_null"), e_period.alias("period"), "received_at",
                                      "workbook", "enrollment_count").alias("e_best"))
-    u = read("library_usage").select(
+    u = read("library_usage").withColumn("np", normalize_period("period")).select(
         "location", "_src", F.struct(e_period.isNull().alias("p_null"), e_period.alias("period"), "received_at",
                                      "workbook", "circulation", "program_attendance", "visitation").alias("u_best"))
     r = read("reading_logs").select(
