@@ -452,3 +452,25 @@ def fuzzy_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return al.fuzzy_alias_suggestions(t.site_registry, t.site_aliases,
                                       *[t.table(n) for n in SITE_FACT_TABLES])
+
+
+# Exports ---------------------------------------------------------------------
+
+def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16-column, report-headed export of the site master (what GIS and
+    dashboard tools load), in report order."""
+    from shelfspark.operators import master as mst
+
+    t = SourceTables(spark, folder)
+    master = mst.build_master(t.site_registry, t.site_aliases, t.dissemination, t.enrollment,
+                              t.library_usage, t.reading_logs)
+    return mst.dashboard_export(master.orderBy(*mst.master_order()))
+
+
+def notebook_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The short missing-data list: site name, partner and gaps for sites
+    with at least one gap, sorted by partner, then name and key."""
+    t = SourceTables(spark, folder)
+    gaps = quality.gap_report(_sites(t, keep=("lfl_boxes", "latitude", "longitude", "notes")))
+    return gaps.orderBy(F.col("partner").asc_nulls_last(), F.col("location_name").asc_nulls_last(),
+                        "location_key").select("location_name", "partner", "data_gaps")
