@@ -90,15 +90,14 @@ def type_summary(sites: DataFrame) -> DataFrame:
 def partner_type_matrix(sites: DataFrame) -> DataFrame:
     """Partner x type cells of books over typed sites; absent pairs are 0.
 
-    The output is by definition the product of the distinct partners and the
-    distinct types, so the two (small, de-duplicated) dimension lists are
-    combined directly and the observed sums are joined on.
+    As in a pivot, the distinct types travel as one value (a scalar subquery
+    holding the sorted type list, evaluated once) and every partner row is
+    expanded over that list; the observed sums are then joined on.
     """
     typed = sites.where(F.col("ecosystem_type").isNotNull())
     sums = typed.groupBy("partner", "ecosystem_type").agg(F.sum("books_distributed").alias("b"))
-    partners = typed.select("partner").distinct()
-    types = typed.select("ecosystem_type").distinct()
-    cells = partners.crossJoin(types)
+    type_list = typed.select(F.array_sort(F.collect_set("ecosystem_type"))).scalar()
+    cells = typed.select("partner").distinct().select("partner", F.explode(type_list).alias("ecosystem_type"))
     on = cells["partner"].eqNullSafe(sums["partner"]) & (cells["ecosystem_type"] == sums["ecosystem_type"])
     return cells.join(sums, on, "left").select(
         cells["partner"], cells["ecosystem_type"],
