@@ -104,12 +104,20 @@ def split_label(c: Column | str) -> Column:
     return F.struct(entity.alias("entity"), metric.alias("metric"), group.alias("student_group"))
 
 
-def tag_partner(c: Column | str, codes: Sequence[str]) -> Column:
+def code_array(codes: Sequence[str] | Column) -> Column:
+    """Partner codes in list order as an array column (a literal list, or a
+    column such as a scalar subquery over the code table; a subquery must be
+    projected as a column before a lambda function can use it)."""
+    if isinstance(codes, Column):
+        return codes
+    return F.array(*[F.lit(code) for code in codes]) if codes else F.array().cast("array<string>")
+
+
+def tag_partner(c: Column | str, codes: Sequence[str] | Column) -> Column:
     """The first partner code, in list order, found case-sensitively in the
     text; null when none is found or the text is null."""
-    arr = F.array(*[F.lit(code) for code in codes]) if codes else F.array().cast("array<string>")
     text = _col(c)
-    return F.get(F.filter(arr, lambda k: F.instr(text, k) > 0), 0)
+    return F.get(F.filter(code_array(codes), lambda k: F.instr(text, k) > 0), 0)
 
 
 def school_year_cell(c: Column | str) -> Column:

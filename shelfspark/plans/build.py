@@ -109,9 +109,10 @@ def tidy_tables_csv_round_trip(spark: SparkSession, folder: str, output_dir: str
     return read_csv(spark, f"{out}/{table}", SCHEMAS[table])
 
 
-def workbook_tidy_tables(grid: DataFrame, catalog: DataFrame, codes: list[str]) -> dict[str, DataFrame]:
+def workbook_tidy_tables(grid: DataFrame, catalog: DataFrame, codes) -> dict[str, DataFrame]:
     """The six tidy tables parsed from raw workbook grids, in the tidy
-    tables' column layout (plus ``workbook``)."""
+    tables' column layout (plus ``workbook``). ``codes`` are the partner
+    codes in list order (a list or an array column)."""
     assessments = unpivot.assessment_year_melt(grid, catalog).select(
         "partner", "source_sheet", "section", "entity", "metric", "student_group", "school_year",
         "value", "notes", "workbook")
@@ -150,7 +151,7 @@ def convert_workbook_archive(spark: SparkSession, folder: str, output_dir: str |
     out = job_dir(spark, "workbook_archive", folder, output_dir)
     grid = t.sheet_grid.persist()
     try:
-        tables = workbook_tidy_tables(grid, t.sheet_catalog, t.partner_code_list())
+        tables = workbook_tidy_tables(grid, t.sheet_catalog, t.partner_code_array())
         stored = {name: _write_parquet(df, f"{out}/{name}") for name, df in tables.items()}
         stack = None
         for name in TIDY_TABLES:

@@ -61,9 +61,9 @@ def coerce_log_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def tag_location_partner(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct dissemination location texts tagged with a partner code."""
     t = SourceTables(spark, folder)
-    codes = t.partner_code_list()
-    locs = t.dissemination.where(F.col("location").isNotNull()).select("location").distinct()
-    return locs.select("location", tag_partner("location", codes).alias("partner"))
+    locs = (t.dissemination.where(F.col("location").isNotNull()).select("location").distinct()
+            .withColumn("_codes", t.partner_code_array()))
+    return locs.select("location", tag_partner("location", F.col("_codes")).alias("partner"))
 
 
 def drop_subtotals(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,27 +414,27 @@ def split_assessment_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def dissemination_list_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
-    return unpivot.dissemination_list(t.sheet_grid, t.partner_code_list())
+    return unpivot.dissemination_list(t.sheet_grid, t.partner_code_array())
 
 
 def usage_block_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
-    return unpivot.usage_blocks(t.sheet_grid, t.partner_code_list())
+    return unpivot.usage_blocks(t.sheet_grid, t.partner_code_array())
 
 
 def enrollment_block_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
-    return unpivot.enrollment_blocks(t.sheet_grid, t.partner_code_list())
+    return unpivot.enrollment_blocks(t.sheet_grid, t.partner_code_array())
 
 
 def reading_log_block_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
-    return unpivot.reading_log_blocks(t.sheet_grid, t.partner_code_list())
+    return unpivot.reading_log_blocks(t.sheet_grid, t.partner_code_array())
 
 
 def paired_scores_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
-    return unpivot.paired_scores(t.sheet_grid, t.partner_code_list())
+    return unpivot.paired_scores(t.sheet_grid, t.partner_code_array())
 
 
 def assessment_year_melt(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ can prune columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ARRIVAL = "workbook string, received_at timestamp_ntz"
 
@@ -96,8 +97,8 @@ class SourceTables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    def partner_code_list(self) -> list[str]:
-        """Partner codes in list order. The code table is a small fixed
-        configuration table (one row per partner), so it is read as a list."""
-        rows = self.partner_codes.orderBy("position").select("partner").collect()
-        return [r.partner for r in rows]
+    def partner_code_array(self) -> Column:
+        """Partner codes ordered by position, as one array value (a scalar
+        subquery evaluated once per query; nothing is collected)."""
+        ordered = F.array_sort(F.collect_list(F.struct("position", "partner")))
+        return self.partner_codes.select(F.transform(ordered, lambda s: s["partner"])).scalar()
