@@ -225,8 +225,21 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def partner_table_lookup(spark: SparkSession, folder: str, partner: str | None = "Kite") -> DataFrame:
     """The assessment table for one partner; ``All`` or None returns all rows."""
-    ra = SourceTables(spark, folder).reading_assessments
-    return ra if partner in (None, "All") else ra.where(F.col("partner") == partner)
+    return table_lookup(spark, folder, "reading_assessments", partner)
+
+
+# Tables whose rows belong to one partner, so a partner selection applies.
+PARTNER_FILTERED = ("reading_assessments", "site_registry")
+
+
+def table_lookup(spark: SparkSession, folder: str, name: str, partner: str | None = None) -> DataFrame:
+    """Fetch a table by name for the sheet browser. A partner selection
+    (``All`` or None for none) narrows only the assessment table and the site
+    registry; the other tables are shared by all partners."""
+    df = SourceTables(spark, folder).table(name)
+    if partner in (None, "All") or name not in PARTNER_FILTERED:
+        return df
+    return df.where(F.col("partner") == partner)
 
 
 def workbook_catalog_counts(spark: SparkSession, folder: str) -> DataFrame:
