@@ -29,26 +29,38 @@ def _paths(spark: SparkSession, job: str, folder: str, output_dir: str | None) -
 
 def streaming_site_log_totals(spark: SparkSession, folder: str, output_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running per-site reading-log totals; every row counted once."""
+    """Running per-site reading-log totals; every row counted once.
+
+    The stream keeps its running sums per location spelling (a partial
+    aggregation, so a busy site's rows are pre-summed in every task); the
+    spelling totals are resolved to site keys when the result is read, as a
+    batch job where the planner can size its joins.
+    """
     results, checkpoint = _paths(spark, "stream_site_log_totals", folder, output_dir)
     t = SourceTables(spark, folder)
     logs = read_stream(spark, folder, "reading_logs", max_files_per_trigger)
-    totals = (
-        logs.join(alias_lookup(t.site_aliases), "location")
-        .groupBy("location_key")
-        .agg(F.sum(F.coalesce(coerce_number("books_read"), F.lit(0.0))).alias("books_read_total"),
-             F.sum(F.coalesce(coerce_number("met_minimum"), F.lit(0.0))).alias("participants_met_minimum"))
+    per_spelling = (
+        logs.select("location",
+                    F.coalesce(coerce_number("books_read"), F.lit(0.0)).alias("b"),
+                    F.coalesce(coerce_number("met_minimum"), F.lit(0.0)).alias("m"))
+        .groupBy("location").agg(F.sum("b").alias("b"), F.sum("m").alias("m"))
     )
-    run_to_completion(totals.writeStream.outputMode("update").foreachBatch(upsert_batches(results)),
+    run_to_completion(per_spelling.writeStream.outputMode("update").foreachBatch(upsert_batches(results)),
                       checkpoint)
-    return current_rows(spark, results, ["location_key"],
-                        "location_key string, books_read_total double, participants_met_minimum double")
+    state = current_rows(spark, results, ["location"], "location string, b double, m double")
+    return (state.join(alias_lookup(t.site_aliases), "location")
+            .groupBy("location_key")
+            .agg(F.sum("b").alias("books_read_total"), F.sum("m").alias("participants_met_minimum")))
 
 
 def streaming_latest_usage(spark: SparkSession, folder: str, output_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Each site's latest library-usage figures, kept current as rows
-    arrive in any order; a late row may replace an earlier choice."""
+    arrive in any order; a late row may replace an earlier choice.
+
+    The stream keeps the greatest row per location spelling; spellings are
+    resolved and merged per site key when the result is read.
+    """
     results, checkpoint = _paths(spark, "stream_latest_usage", folder, output_dir)
     t = SourceTables(spark, folder)
     usage = read_stream(spark, folder, "library_usage", max_files_per_trigger).withColumn(
@@ -56,14 +68,16 @@ def streaming_latest_usage(spark: SparkSession, folder: str, output_dir: str | N
     period = F.col("np")
     best = F.max(F.struct(period.isNull().alias("p_null"), period.alias("period"), "received_at", "workbook",
                           "circulation", "program_attendance", "visitation")).alias("best")
-    latest = usage.join(alias_lookup(t.site_aliases), "location").groupBy("location_key").agg(best)
+    latest = usage.groupBy("location").agg(best)
     run_to_completion(latest.writeStream.outputMode("update").foreachBatch(upsert_batches(results)),
                       checkpoint)
     state = current_rows(
-        spark, results, ["location_key"],
-        "location_key string, best struct<p_null:boolean, period:string, received_at:timestamp_ntz, "
+        spark, results, ["location"],
+        "location string, best struct<p_null:boolean, period:string, received_at:timestamp_ntz, "
         "workbook:string, circulation:string, program_attendance:string, visitation:string>")
-    return state.select(
+    per_site = (state.join(alias_lookup(t.site_aliases), "location")
+                .groupBy("location_key").agg(F.max("best").alias("best")))
+    return per_site.select(
         "location_key",
         F.col("best.period").alias("circulation_period"),
         F.col("best.circulation").alias("circulation_raw"),
@@ -101,82 +115,92 @@ def streaming_arrivals_by_month(spark: SparkSession, folder: str, output_dir: st
                         "window_start timestamp_ntz, partner string, n_rows bigint")
 
 
-def _site_fact_stream(spark: SparkSession, folder: str, aliases: DataFrame,
-                      max_files_per_trigger: int | None) -> DataFrame:
-    """The four site fact streams in one shape: key plus per-source fields."""
+def _site_fact_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The four site fact streams in one shape: spelling plus per-source fields."""
     def read(name):
         return read_stream(spark, folder, name, max_files_per_trigger).withColumn("_src", F.lit(name))
 
     d = read("dissemination").where(F.col("location") != "TOTAL").select(
         "location", "_src", F.col("books_distributed").alias("d_books"), F.col("category").alias("d_cat"))
-    e_period = F.col("np")
+    period = F.col("np")
     e = read("enrollment").withColumn("np", normalize_period("period")).select(
-        "location", "_src", F.struct(e_period.isNull().alias("p_null"), e_period.alias("period"), "received_at",
+        "location", "_src", F.struct(period.isNull().alias("p_null"), period.alias("period"), "received_at",
                                      "workbook", "enrollment_count").alias("e_best"))
     u = read("library_usage").withColumn("np", normalize_period("period")).select(
-        "location", "_src", F.struct(e_period.isNull().alias("p_null"), e_period.alias("period"), "received_at",
+        "location", "_src", F.struct(period.isNull().alias("p_null"), period.alias("period"), "received_at",
                                      "workbook", "circulation", "program_attendance", "visitation").alias("u_best"))
     r = read("reading_logs").select(
         "location", "_src",
         F.coalesce(coerce_number("books_read"), F.lit(0.0)).alias("r_books"),
         F.coalesce(coerce_number("met_minimum"), F.lit(0.0)).alias("r_met"))
-    facts = d.unionByName(e, allowMissingColumns=True).unionByName(u, allowMissingColumns=True) \
+    return d.unionByName(e, allowMissingColumns=True).unionByName(u, allowMissingColumns=True) \
         .unionByName(r, allowMissingColumns=True)
-    return facts.join(alias_lookup(aliases), "location")
+
+
+def _reductions(df: DataFrame, key: str) -> DataFrame:
+    """The four per-site reductions as one mergeable aggregate: applied to fact
+    rows per spelling in the stream, and again to spelling states per key."""
+    cats = (F.collect_set("d_cat") if "d_cat" in df.columns
+            else F.array_distinct(F.flatten(F.collect_list("d_cats"))))
+    has_d = F.max(F.col("_src") == "dissemination") if "_src" in df.columns else F.max("has_d")
+    has_r = F.max(F.col("_src") == "reading_logs") if "_src" in df.columns else F.max("has_r")
+    return df.groupBy(key).agg(
+        has_d.alias("has_d"), F.sum("d_books").alias("d_books"), cats.alias("d_cats"),
+        F.max("e_best").alias("e_best"), F.max("u_best").alias("u_best"),
+        has_r.alias("has_r"), F.sum("r_books").alias("r_books"), F.sum("r_met").alias("r_met"),
+    )
 
 
 def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a stored site master current as fact rows arrive.
 
-    One streaming aggregation per site key holds all four reductions (books
-    and categories, latest enrollment, latest usage, log totals). Each
-    micro-batch carries only the sites whose facts changed; their master rows
-    are rebuilt against the registry and merged into the stored master. The
-    share of all books depends on every site, so it is computed when the
-    stored master is read.
+    The stream holds the four per-site reductions (books and categories,
+    latest enrollment, latest usage, log totals) per location spelling, so a
+    busy site's rows are pre-aggregated in every task. Each micro-batch
+    stores the spelling states that changed, finds the sites they resolve
+    to, re-derives those sites' master rows from all their spellings'
+    states, and merges only those rows into the stored master. The share of
+    all books depends on every site, so it is computed when the stored master
+    is read.
     """
     base = job_dir(spark, "master_upsert", folder, output_dir)
-    store, checkpoint = f"{base}/master", f"{base}/checkpoint"
+    store, spellings, checkpoint = f"{base}/master", f"{base}/spellings", f"{base}/checkpoint"
     t = SourceTables(spark, folder)
     registry = t.site_registry
-    facts = _site_fact_stream(spark, folder, t.site_aliases, max_files_per_trigger)
-    per_site = facts.groupBy("location_key").agg(
-        F.max(F.col("_src") == "dissemination").alias("has_d"),
-        F.sum("d_books").alias("d_books"),
-        F.collect_set("d_cat").alias("d_cats"),
-        F.max("e_best").alias("e_best"),
-        F.max("u_best").alias("u_best"),
-        F.max(F.col("_src") == "reading_logs").alias("has_r"),
-        F.sum("r_books").alias("r_books"),
-        F.sum("r_met").alias("r_met"),
-    )
+    lookup = alias_lookup(t.site_aliases)
+    per_spelling = _reductions(_site_fact_stream(spark, folder, max_files_per_trigger), "location")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        distribution = batch.where(F.col("has_d")).select(
+        batch.write.mode("overwrite").parquet(f"{spellings}/batch_id={batch_id}")
+        changed = batch.select("location").join(lookup, "location").select("location_key").distinct()
+        state = current_rows(spark, spellings, ["location"], up_to_batch=batch_id)
+        per_site = _reductions(
+            state.join(lookup, "location").join(changed, "location_key", "left_semi"), "location_key")
+        distribution = per_site.where(F.col("has_d")).select(
             "location_key", F.coalesce("d_books", F.lit(0)).cast("bigint").alias("books_distributed"),
             F.when(F.size("d_cats") > 0, F.array_join(F.array_sort("d_cats"), "; "))
             .alias("dissemination_categories"))
-        enrollment = batch.where(F.col("e_best").isNotNull()).select(
+        enrollment = per_site.where(F.col("e_best").isNotNull()).select(
             "location_key", F.col("e_best.period").alias("enrollment_period"),
             F.col("e_best.enrollment_count").alias("children_served"))
-        usage = batch.where(F.col("u_best").isNotNull()).select(
+        usage = per_site.where(F.col("u_best").isNotNull()).select(
             "location_key", F.col("u_best.period").alias("circulation_period"),
             F.col("u_best.circulation").alias("circulation_raw"),
             F.col("u_best.program_attendance").alias("program_attendance"),
             F.col("u_best.visitation").alias("visitation_raw"),
             first_number("u_best.circulation").alias("circulation_numeric"),
             first_number("u_best.visitation").alias("visitation_numeric"))
-        logs = batch.where(F.col("has_r")).select(
+        logs = per_site.where(F.col("has_r")).select(
             "location_key", F.col("r_books").alias("books_read_total"),
             F.col("r_met").alias("participants_met_minimum"))
-        changed = registry.join(batch.select("location_key"), "location_key", "left_semi")
-        rows = mst.combine_site_facts(changed, distribution, enrollment, usage, logs)
+        sites = registry.join(changed, "location_key", "left_semi")
+        rows = mst.combine_site_facts(sites, distribution, enrollment, usage, logs)
         rows.select(*[c for c in mst.MASTER_COLUMNS if c != "pct_of_ecosystem_books"]) \
             .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
 
     _seed_master(registry, store)
-    run_to_completion(per_site.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_to_completion(per_spelling.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     stored = current_rows(spark, store, ["location_key"])
     total = stored.select(F.sum("books_distributed")).scalar()
     with_share = stored.withColumn("pct_of_ecosystem_books", share_pct(F.col("books_distributed"), total))

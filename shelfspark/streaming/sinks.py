@@ -23,10 +23,14 @@ def upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The latest stored row per key (an empty frame if nothing was stored)."""
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None,
+                 up_to_batch: int | None = None) -> DataFrame:
+    """The latest stored row per key (an empty frame if nothing was stored),
+    optionally as of a given batch."""
     try:
         log = spark.read.parquet(path)
+        if up_to_batch is not None:
+            log = log.where(F.col("batch_id") <= up_to_batch)
     except AnalysisException:
         if schema is None:
             raise
