@@ -19,8 +19,9 @@ _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+\z"
 # Words that mean "no period" once stripped, compared case-insensitively.
 NULL_PERIOD_WORDS = ("nan", "total", "totals")
 
-# A whole value that is a plain signed decimal number, optional exponent.
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A whole value that is a plain signed decimal number, optional exponent,
+# with surrounding white space allowed; group 1 is the number.
+_DECIMAL_PATTERN = (rf"(?U)^{_WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}*\z")
 # A run of digits and dots that forms one valid unsigned decimal.
 _UNSIGNED_DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -65,8 +66,8 @@ def coerce_number(c: Column | str) -> Column:
     """The value as a double only when the whole (stripped) text is a decimal
     number such as ``40``, ``-3``, ``37.5`` or ``1e3``; anything else, including
     ``1,200``, ``45*``, ``NaN`` and infinities, gives null."""
-    s = strip_ws(c)
-    v = F.when(s.rlike(_DECIMAL_PATTERN), s.try_cast("double"))
+    number = F.regexp_extract(_col(c), _DECIMAL_PATTERN, 1)
+    v = F.when(number != "", number.try_cast("double"))
     return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
