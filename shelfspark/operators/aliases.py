@@ -145,3 +145,37 @@ def fuzzy_alias_suggestions(registry: DataFrame, aliases: DataFrame, *facts: Dat
             .join(names, "location_key", "left")
             .select("location", "location_key", "location_name", "partner", "n_candidates", "n_rows",
                     "books_distributed"))
+
+
+def alias_coverage(aliases: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per fact table and partner tag: rows, rows whose spelling resolves
+    exactly, and (for tables with a books column) books and resolved books,
+    with the resolved share of rows in percent. Subtotal rows are left out.
+
+    Facts are reduced per (table, partner, spelling) before the lookup join,
+    so the join sees each spelling once per group however many rows carry it.
+    """
+    parts = None
+    for name, df in tables.items():
+        books = (F.coalesce(F.col("books_distributed"), F.lit(0)) if "books_distributed" in df.columns
+                 else F.lit(None).cast("bigint"))
+        part = (df.where(~F.col("location").eqNullSafe("TOTAL"))
+                .groupBy(F.lit(name).alias("table_name"), "partner", "location")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(books).alias("b")))
+        parts = part if parts is None else parts.unionByName(part)
+    resolved = parts.join(alias_lookup(aliases), "location", "left").withColumn(
+        "_hit", F.col("location_key").isNotNull())
+    out = resolved.groupBy("table_name", "partner").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("_hit"), F.col("n")).otherwise(0)).alias("n_resolved"),
+        F.sum("b").alias("books"),
+        F.sum(F.when(F.col("_hit"), F.col("b")).otherwise(F.lit(0).cast("bigint"))).alias("books_resolved"),
+    )
+    return out.select(
+        "table_name", "partner",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.col("n_resolved").cast("bigint").alias("n_resolved"),
+        F.col("books").cast("bigint").alias("books"),
+        F.when(F.col("books").isNotNull(), F.col("books_resolved")).cast("bigint").alias("books_resolved"),
+        F.round(F.lit(100.0) * F.col("n_resolved") / F.col("n_rows"), 1).alias("pct_rows_resolved"),
+    )

@@ -487,3 +487,10 @@ def notebook_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     gaps = quality.gap_report(_sites(t, keep=("lfl_boxes", "latitude", "longitude", "notes")))
     return gaps.orderBy(F.col("partner").asc_nulls_last(), F.col("location_name").asc_nulls_last(),
                         "location_key").select("location_name", "partner", "data_gaps")
+
+
+def alias_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each fact table (rows and books) reaches a site through an
+    exact alias, per partner tag: the size of the spelling problem."""
+    t = SourceTables(spark, folder)
+    return al.alias_coverage(t.site_aliases, {n: t.table(n) for n in SITE_FACT_TABLES})

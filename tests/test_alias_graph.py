@@ -1,6 +1,12 @@
 """Alias graph jobs against brute-force Python on invented alias rows."""
 
-from shelfspark.operators.aliases import alias_components, alias_conflicts, fuzzy_alias_suggestions, resolve_locations
+from shelfspark.operators.aliases import (
+    alias_components,
+    alias_conflicts,
+    alias_coverage,
+    fuzzy_alias_suggestions,
+    resolve_locations,
+)
 
 ALIASES = [("a1", "k1"), ("a2", "k1"), ("a2", "k2"), ("a3", "k2"), ("a3", "k3"), ("b1", "k4"), ("b1", "k4"),
            ("c1", "k5"), ("c2", "k6"), ("c2", "k5"), ("  a1", "k7")]
@@ -53,3 +59,16 @@ def test_fuzzy_suggestions(spark):
     got = {r.location: (r.location_key, r.n_candidates, r.books_distributed)
            for r in fuzzy_alias_suggestions(registry, aliases, facts).collect()}
     assert got == {"AA:oak  school": ("k1", 1, 5), "BB: ELM": (None, 2, 2)}
+
+
+def test_alias_coverage_counts(spark):
+    aliases = spark.createDataFrame([("AA: Oak", "k1"), ("Twin", "k1"), ("Twin", "k2")],
+                                    "location string, location_key string")
+    dis = spark.createDataFrame([("AA", "AA: Oak", 10), ("AA", "Twin", 5), ("AA", None, 1), ("ALL", "TOTAL", 16),
+                                 (None, "AA: Oak", None)],
+                                "partner string, location string, books_distributed bigint")
+    logs = spark.createDataFrame([("AA", "AA: Oak"), ("AA", "aa: oak")], "partner string, location string")
+    got = {(r.table_name, r.partner): (r.n_rows, r.n_resolved, r.books, r.books_resolved, r.pct_rows_resolved)
+           for r in alias_coverage(aliases, {"dissemination": dis, "reading_logs": logs}).collect()}
+    assert got == {("dissemination", "AA"): (3, 1, 16, 10, 33.3), ("dissemination", None): (1, 1, 0, 0, 100.0),
+                   ("reading_logs", "AA"): (2, 1, None, None, 50.0)}
