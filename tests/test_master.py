@@ -130,3 +130,28 @@ def test_hub_layers_and_centroid(spark, programme):
     c = jobs.map_centroid(spark, programme).first()
     assert (c.center_latitude, c.center_longitude, c.zoom) == (1.25, 2.25, 5)
     assert jobs.hub_map_layers(spark, programme).count() == 1
+
+
+def test_dashboard_selection_order_of_composition(spark, programme):
+    from shelfspark.plans import dashboard
+
+    reports = dashboard.report_set(spark, programme, partner="AA", types=["School"], hubs_only=True)
+    summary = {r.partner: r.books_distributed for r in reports["partner_summary"].collect()}
+    assert summary == {"AA": 16, "BB": 0}
+    assert [(r.partner, r.share_of_selection) for r in reports["selected_partner_share"].collect()] == [("AA", 100.0)]
+    assert [r.location_key for r in reports["point_layer"].collect()] == ["oak"]
+    assert reports["coverage_kpis"].first().located_sites == 1
+    assert reports["flow_edges"].count() == 0
+    total = [r for r in reports["partner_report"].collect() if r.is_total][0]
+    assert total.books_distributed == 16
+    long_form = dashboard.dashboard_report_set(spark, programme)
+    assert long_form.select("report").distinct().count() == 14
+
+
+def test_registry_quarantine(spark, programme, scratch):
+    checked = {r.location_key: (r.issues, r.valid) for r in build.registry_validation(spark, programme, scratch).collect()}
+    assert checked["oak"] == ("", True)
+    assert checked["elm"] == ("coordinates_missing", False)
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert [r.location_key for r in quarantine.collect()] == ["elm"] and "issues" in quarantine.columns
+    assert spark.read.parquet(f"{scratch}/valid").count() == 2
