@@ -55,7 +55,8 @@ def build_site_master(spark: SparkSession, folder: str, output_dir: str | None =
     write_csv(mst.dashboard_export(stored).orderBy(*[
         F.col(c).asc_nulls_last() for c in ("Partner", "Ecosystem Type", "Location Name", "location_key")]),
         f"{out}/dashboard_export")
-    return stored
+    # A file scan does not keep the files' order, so the result is sorted again.
+    return stored.orderBy(*mst.master_order())
 
 
 def build_notebook_master(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +66,8 @@ def build_notebook_master(spark: SparkSession, folder: str, output_dir: str | No
     out = job_dir(spark, "notebook_master", folder, output_dir)
     master = mst.build_master(t.site_registry, t.site_aliases, t.dissemination, t.enrollment,
                               t.library_usage, t.reading_logs, columns=mst.NOTEBOOK_MASTER_COLUMNS)
-    return _write_parquet(master.orderBy(*mst.master_order()), f"{out}/master")
+    stored = _write_parquet(master.orderBy(*mst.master_order()), f"{out}/master")
+    return stored.orderBy(*mst.master_order())
 
 
 def stack_tidy_tables(tables: dict[str, DataFrame]) -> DataFrame:
