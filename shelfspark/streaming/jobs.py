@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shelfspark.functions.text import coerce_number, first_number, normalize_period
 from shelfspark.operators import master as mst
@@ -211,10 +212,11 @@ def _seed_master(registry: DataFrame, store: str) -> None:
     """Store every registry site with empty measures, once, as batch -1, so
     sites that never receive a fact still have their master row."""
     spark = registry.sparkSession
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/batch_id=-1/_SUCCESS")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
+    try:
+        spark.read.parquet(f"{store}/batch_id=-1").limit(1).count()
         return
+    except AnalysisException:
+        pass
     empty = registry.sparkSession.createDataFrame(
         [], "location_key string, books_distributed bigint, dissemination_categories string")
     rows = mst.combine_site_facts(
