@@ -151,25 +151,52 @@ def numeric_parse_audit(library_usage: DataFrame, reading_logs: DataFrame) -> Da
         audit(reading_logs, "reading_logs", ["books_read", "met_minimum"], coerce_number))
 
 
-def late_log_arrivals(reading_logs: DataFrame, lag_days: int = 90) -> DataFrame:
-    """Per reporting month: rows, rows arriving more than ``lag_days`` after
-    the month ended, and the largest delay in whole days (floor)."""
+def _month_delays(reading_logs: DataFrame) -> DataFrame:
+    """Reading-log rows with a calendar-month period and their delay in
+    microseconds from the end of that month to their arrival."""
     period = normalize_period("period")
-    month_rows = reading_logs.select(period.alias("period"), "received_at").where(
+    month_rows = reading_logs.select("partner", "workbook", period.alias("period"), "received_at").where(
         F.col("period").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"))
     month_end = F.add_months(
         F.make_date(F.substring("period", 1, 4).cast("int"), F.substring("period", 6, 2).cast("int"),
                     F.lit(1)), 1).cast("timestamp_ntz")
-    delay_us = F.timestamp_diff("MICROSECOND", month_end, F.col("received_at"))
-    day_us = 86_400_000_000
+    return month_rows.withColumn("_delay", F.timestamp_diff("MICROSECOND", month_end, F.col("received_at")))
+
+
+_DAY_US = 86_400_000_000
+
+
+def late_log_arrivals(reading_logs: DataFrame, lag_days: int = 90) -> DataFrame:
+    """Per reporting month: rows, rows arriving more than ``lag_days`` after
+    the month ended, and the largest delay in whole days (floor)."""
     return (
-        month_rows.withColumn("_delay", delay_us)
+        _month_delays(reading_logs)
         .groupBy("period")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.sum(F.when(F.col("_delay") > F.lit(lag_days * day_us), 1).otherwise(0)).cast("bigint")
+            F.sum(F.when(F.col("_delay") > F.lit(lag_days * _DAY_US), 1).otherwise(0)).cast("bigint")
+            .alias("n_late"),
+            F.max(F.floor(F.col("_delay") / F.lit(_DAY_US))).cast("bigint").alias("max_delay_days"),
+        )
+    )
+
+
+def workbook_timeliness(reading_logs: DataFrame, lag_days: int = 90) -> DataFrame:
+    """Per partner tag and workbook: monthly log rows, the months they cover,
+    and how long after each month's end they arrived (median approximate,
+    maximum exact, whole days), plus the rows later than ``lag_days``."""
+    days = F.floor(F.col("_delay") / F.lit(_DAY_US))
+    return (
+        _month_delays(reading_logs)
+        .groupBy("partner", "workbook")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("period").alias("first_period"),
+            F.max("period").alias("last_period"),
+            F.percentile_approx(days, 0.5, 10_000).cast("bigint").alias("median_delay_days"),
+            F.max(days).cast("bigint").alias("max_delay_days"),
+            F.sum(F.when(F.col("_delay") > F.lit(lag_days * _DAY_US), 1).otherwise(0)).cast("bigint")
             .alias("n_late"),
-            F.max(F.floor(F.col("_delay") / F.lit(day_us))).cast("bigint").alias("max_delay_days"),
         )
     )
 

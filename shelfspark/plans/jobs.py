@@ -344,6 +344,11 @@ def late_log_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_log_arrivals(SourceTables(spark, folder).reading_logs, 90)
 
 
+def partner_workbook_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each partner's workbooks deliver their monthly reading logs."""
+    return quality.workbook_timeliness(SourceTables(spark, folder).reading_logs, 90)
+
+
 def resubmitted_log_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return quality.resubmitted_log_conflicts(t.reading_logs, t.site_aliases)

@@ -155,3 +155,16 @@ def test_registry_quarantine(spark, programme, scratch):
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
     assert [r.location_key for r in quarantine.collect()] == ["elm"] and "issues" in quarantine.columns
     assert spark.read.parquet(f"{scratch}/valid").count() == 2
+
+
+def test_workbook_timeliness(spark):
+    from shelfspark.operators.quality import workbook_timeliness
+
+    rows = [("AA", "w1", "2023-01", datetime.datetime(2023, 2, 11)),
+            ("AA", "w1", "2023-02", datetime.datetime(2023, 7, 1)),
+            ("AA", "w1", "Totals", datetime.datetime(2023, 7, 1)),
+            ("AA", "w1", "2023-03", datetime.datetime(2023, 3, 20))]
+    df = spark.createDataFrame(rows, "partner string, workbook string, period string, received_at timestamp_ntz")
+    r = workbook_timeliness(df).first()
+    assert (r.n_rows, r.first_period, r.last_period, r.max_delay_days, r.n_late) == (3, "2023-01", "2023-03", 122, 1)
+    assert r.median_delay_days == 10
