@@ -145,3 +145,27 @@ def round_half_even_1(x: Column) -> Column:
 def is_month_label(c: Column | str) -> Column:
     """True for labels of the form ``YYYY-MM`` (also matches ``YYYY-yy``)."""
     return _col(c).rlike(r"^[0-9]{4}-[0-9]{2}$")
+
+
+def school_year_of(c: Column | str) -> Column:
+    """School year ``YYYY-yy`` that a normalised period falls in; school years
+    run from August to July.
+
+    ``YYYY-yy`` labels whose second part is the next year are kept; months
+    ``YYYY-MM`` (01-12) go to the year starting in that August or the August
+    before; ``Fall YYYY`` starts year ``YYYY``, while spring, summer and winter
+    of ``YYYY`` end it. Anything else (``Totals``, null, unknown words) gives
+    null.
+    """
+    p = _col(c)
+    y, t = F.substring(p, 1, 4).try_cast("int"), F.substring(p, 6, 2).try_cast("int")
+    season = F.lower(F.regexp_extract(p, r"(?i)^(fall|spring|summer|winter) ?[0-9]{4}$", 1))
+    season_year = F.substring(p, -4, 4).try_cast("int")
+    start = (
+        F.when(p.rlike(r"^[0-9]{4}-[0-9]{2}$"),
+               F.when(t == (y + 1) % 100, y).when(t.between(8, 12), y).when(t.between(1, 7), y - 1))
+        .when(season == "fall", season_year)
+        .when(season != "", season_year - 1)
+    )
+    # concat gives null when the start year is null.
+    return F.concat(start.cast("string"), F.lit("-"), F.lpad(((start + 1) % 100).cast("string"), 2, "0"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import coerce_number, first_number, normalize_period
+from shelfspark.functions.text import coerce_number, first_number, normalize_period, school_year_of, strip_ws
 from shelfspark.operators.aliases import alias_lookup
 
 SUBTOTAL = "TOTAL"
@@ -224,3 +224,52 @@ def resubmitted_log_conflicts(reading_logs: DataFrame, aliases: DataFrame) -> Da
         )
         .where(F.col("n_values") >= 2)
     )
+
+
+# Fact tables that carry a period, with the measure columns that make a row a report.
+PERIOD_FACT_MEASURES = {
+    "enrollment": ("enrollment_count",),
+    "library_usage": ("circulation", "program_attendance", "visitation"),
+    "reading_logs": ("books_read",),
+}
+
+
+def reporting_completeness(registry: DataFrame, aliases: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per registry site and school year: which period-bearing fact tables
+    hold at least one value for it, how many, and which are missing.
+
+    A row counts as a report when one of its measures holds a value (not null,
+    not blank) and its period falls in a school year. Each table is reduced
+    to distinct (spelling, school year) pairs before the alias join, so a busy
+    site contributes a handful of rows to the shuffle, not its row count.
+    """
+    names = list(tables)
+    parts = None
+    for name, df in tables.items():
+        has_value = None
+        for c in PERIOD_FACT_MEASURES[name]:
+            v = F.col(c).isNotNull() if dict(df.dtypes)[c] != "string" else (strip_ws(c) != "")
+            has_value = v if has_value is None else (has_value | v)
+        part = (df.where(has_value)
+                .select("location", normalize_period("period").alias("_period"))
+                .select("location", school_year_of("_period").alias("school_year"))
+                .distinct()
+                .select("location", "school_year",
+                        *[(F.lit(n == name) & F.col("school_year").isNotNull()).alias(f"has_{n}")
+                          for n in names]))
+        parts = part if parts is None else parts.unionByName(part)
+    flags = [F.max(f"has_{n}").alias(f"has_{n}") for n in names]
+    # Rows without a school year are dropped through their flags, after the
+    # aggregation: a filter on the year itself would be pushed down to the
+    # scan with the whole period rule inlined into it.
+    reported = F.greatest(*[F.col(f"has_{n}") for n in names])
+    per_spelling = parts.groupBy("location", "school_year").agg(*flags).where(reported)
+    per_site = (per_spelling.join(alias_lookup(aliases), "location")
+                .groupBy("location_key", "school_year").agg(*flags))
+    n_tables = sum(F.col(f"has_{n}").cast("int") for n in names)
+    missing = F.concat_ws(", ", *[F.when(~F.col(f"has_{n}"), F.lit(n)) for n in names])
+    return (per_site.join(registry.select("location_key", "location_name", "partner"), "location_key")
+            .select("location_key", "location_name", "partner", "school_year",
+                    *[f"has_{n}" for n in names],
+                    n_tables.alias("n_tables_reporting"),
+                    F.when(n_tables < len(names), missing).alias("missing_tables")))

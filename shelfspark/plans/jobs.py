@@ -499,3 +499,14 @@ def alias_coverage(spark: SparkSession, folder: str) -> DataFrame:
     exact alias, per partner tag: the size of the spelling problem."""
     t = SourceTables(spark, folder)
     return al.alias_coverage(t.site_aliases, {n: t.table(n) for n in SITE_FACT_TABLES})
+
+
+def site_reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and school year, which of enrollment, library usage and
+    reading logs reported a value: shows the partners whose workbooks arrive
+    incomplete. Sorted by partner, site key and school year."""
+    t = SourceTables(spark, folder)
+    out = quality.reporting_completeness(
+        t.site_registry, t.site_aliases,
+        {n: t.table(n) for n in quality.PERIOD_FACT_MEASURES})
+    return out.orderBy(F.col("partner").asc_nulls_last(), "location_key", "school_year")

@@ -81,3 +81,16 @@ def test_round_half_even(spark):
     df = spark.createDataFrame([(6.25,), (6.35,), (0.05,), (100.0,)], "x double")
     got = [r.r for r in df.select(text.round_half_even_1(F.col("x")).alias("r")).collect()]
     assert got == [6.2, 6.4, 0.0, 100.0]
+
+
+def test_school_year_of(spark):
+    cases = [
+        ("2021-22", "2021-22"), ("2023-04", "2022-23"), ("2023-08", "2023-24"), ("2023-07", "2022-23"),
+        ("2023-12", "2023-24"), ("2023-01", "2022-23"), ("Fall 2023", "2023-24"), ("Spring2024", "2023-24"),
+        ("Summer2024", "2023-24"), ("WINTER2024", "2023-24"), ("2099-00", "2099-00"), ("2021-23", None),
+        ("2023-13", None), ("2023-00", None), ("pending", None), ("2021", None), (None, None),
+        ("Fall20211", None),
+    ]
+    df = spark.createDataFrame(cases, "p string, expected string")
+    got = {r.p: r.sy for r in df.select("p", text.school_year_of("p").alias("sy")).collect()}
+    assert got == dict(cases)

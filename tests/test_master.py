@@ -168,3 +168,56 @@ def test_workbook_timeliness(spark):
     r = workbook_timeliness(df).first()
     assert (r.n_rows, r.first_period, r.last_period, r.max_delay_days, r.n_late) == (3, "2023-01", "2023-03", 122, 1)
     assert r.median_delay_days == 10
+
+
+def test_reporting_completeness_against_brute_force(spark):
+    """Small invented rows with odd cases: a spelling shared by two keys,
+    blank measures, yearless periods and many repeats of one busy spelling."""
+    from shelfspark.functions.text import normalize_period, school_year_of
+    from shelfspark.operators.quality import reporting_completeness
+
+    registry = spark.createDataFrame(
+        [("a", "Alpha", "AA"), ("b", "Beta", "BB"), ("c", "Gamma", None)],
+        "location_key string, location_name string, partner string")
+    aliases = spark.createDataFrame(
+        [("AA: Alpha", "a"), ("AA: Alpha", "a"), ("BB: Beta", "b"), ("Shared", "a"), ("Shared", "b"),
+         ("Gamma", "c")], "location string, location_key string")
+    enrollment = spark.createDataFrame(
+        [("AA: Alpha", "2022-23", 5), ("AA: Alpha", "2023-24", None), ("Shared", "2022-23", 3),
+         ("BB: Beta", "Totals", 4), ("Gamma", "Fall 2023", 1)],
+        "location string, period string, enrollment_count bigint")
+    usage = spark.createDataFrame(
+        [("AA: Alpha", "2023-04", " ", None, None), ("BB: Beta", "2023-09", None, "12", None),
+         ("Gamma", None, "4", None, None)],
+        "location string, period string, circulation string, program_attendance string, visitation string")
+    logs = spark.createDataFrame(
+        [("AA: Alpha", f"2023-{m:02d}", "n/a") for m in range(1, 13) for _ in range(20)]
+        + [("BB: Beta", "2024-02", ""), ("BB: Beta", "2024-02", None), ("Gamma", "Spring 2024", "3")],
+        "location string, period string, books_read string")
+    tables = {"enrollment": enrollment, "library_usage": usage, "reading_logs": logs}
+    got = {(r.location_key, r.school_year): (r.has_enrollment, r.has_library_usage, r.has_reading_logs,
+                                             r.n_tables_reporting, r.missing_tables)
+           for r in reporting_completeness(registry, aliases, tables).collect()}
+
+    # Brute force over the collected invented rows.
+    lookup = {}
+    for r in aliases.collect():
+        lookup.setdefault(r.location, set()).add(r.location_key)
+    measures = {"enrollment": ["enrollment_count"], "library_usage": ["circulation", "program_attendance", "visitation"],
+                "reading_logs": ["books_read"]}
+    want = {}
+    for name, df in tables.items():
+        years = df.select("*", school_year_of(normalize_period("period")).alias("sy")).collect()
+        for r in years:
+            filled = any(r[c] is not None and str(r[c]).strip() != "" for c in measures[name])
+            keys = lookup.get(r.location, set())
+            if filled and r.sy is not None and len(keys) == 1:
+                want.setdefault((next(iter(keys)), r.sy), set()).add(name)
+    expected = {}
+    for key, present in want.items():
+        flags = tuple(n in present for n in tables)
+        missing = ", ".join(n for n in tables if n not in present) or None
+        expected[key] = (*flags, sum(flags), missing)
+    assert got == expected
+    assert got[("a", "2022-23")] == (True, False, True, 2, "library_usage")
+    assert got[("c", "2023-24")] == (True, False, True, 2, "library_usage")
