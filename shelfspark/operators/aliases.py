@@ -67,31 +67,43 @@ def unmatched_locations(dissemination: DataFrame, aliases: DataFrame) -> DataFra
     return per_spelling.join(alias_lookup(aliases), on="location", how="left_anti")
 
 
-def alias_components(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
+def alias_components(aliases: DataFrame) -> DataFrame:
     """Group site keys linked, directly or through chains, by shared alias
     spellings: one row per key with its component (smallest key in it) and
     the component's numbers of distinct keys and spellings.
 
-    Connected components of the spelling-key graph by label propagation:
-    each round, every spelling takes the smallest label of its keys and
-    every key the smallest label of its spellings. Rounds are joins and
-    partial aggregations; each round's labels are checkpointed to the shared
-    checkpoint folder to cut the lineage. Only the number of changed labels
-    (a single count) returns to the driver to decide whether to stop.
+    Each spelling links its keys to its smallest key (a star, so no pairs of
+    keys are formed within a spelling). Components of that key graph come
+    from minimum-label propagation with pointer jumping: each round, every
+    key takes the smallest label among itself and its neighbours, then the
+    label of its label. Jumping halves chain lengths, so long chains settle in
+    a logarithmic number of rounds. Rounds are joins and partial
+    aggregations, checkpointed to the shared checkpoint folder; only the
+    number of changed labels (one count) returns to the driver, and the loop
+    runs until no label changes, which is the exact fixpoint.
     """
     from shelfspark.session import checkpoint_root
 
     checkpoint_root(aliases.sparkSession)
-    edges = aliases.select("location", "location_key").distinct().checkpoint(eager=True)
+    edges = aliases.select("location", "location_key").where(F.col("location_key").isNotNull()).distinct()
+    edges = edges.checkpoint(eager=True)
+    hubs = edges.groupBy("location").agg(F.min("location_key").alias("hub"))
+    star = (edges.join(hubs, "location").where(F.col("location_key") != F.col("hub"))
+            .select(F.col("location_key").alias("src"), F.col("hub").alias("dst")))
+    links = (star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+             .distinct().checkpoint(eager=True))
     labels = edges.select("location_key").distinct().withColumn("component", F.col("location_key"))
-    for _ in range(max_rounds):
-        per_spelling = edges.join(labels, "location_key").groupBy("location").agg(
-            F.min("component").alias("component"))
-        updated = (edges.join(per_spelling, "location").groupBy("location_key")
-                   .agg(F.min("component").alias("component")).checkpoint(eager=True))
-        changed = (updated.alias("n").join(labels.alias("o"), "location_key")
+    while True:
+        offered = (links.join(labels.withColumnRenamed("location_key", "dst"), "dst")
+                   .select(F.col("src").alias("location_key"), "component"))
+        spread = labels.unionByName(offered).groupBy("location_key").agg(F.min("component").alias("component"))
+        jumped = (spread.join(spread.select(F.col("location_key").alias("component"),
+                                            F.col("component").alias("_next")), "component")
+                  .select("location_key", F.least("component", "_next").alias("component"))
+                  .checkpoint(eager=True))
+        changed = (jumped.alias("n").join(labels.alias("o"), "location_key")
                    .where(F.col("n.component") != F.col("o.component")).count())
-        labels = updated
+        labels = jumped
         if changed == 0:
             break
     sizes = edges.join(labels, "location_key").groupBy("component").agg(

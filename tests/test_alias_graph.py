@@ -41,6 +41,21 @@ def test_components_match_union_find(spark):
     assert got == _components(ALIASES)
 
 
+def test_long_chain_and_a_busy_spelling(spark):
+    """A chain of 200 spellings each linking two keys, with keys numbered
+    against the chain order so labels must travel the whole length, plus one
+    spelling shared by 50 keys."""
+    rows = [(f"s{i:03d}", f"k{999 - i:03d}") for i in range(200)]
+    rows += [(f"s{i:03d}", f"k{998 - i:03d}") for i in range(200)]
+    rows += [("busy", f"b{i:02d}") for i in range(50)] + [(None, "lonely"), ("orphan", None)]
+    df = spark.createDataFrame(rows, "location string, location_key string")
+    got = {r.location_key: (r.component, r.component_keys, r.component_spellings)
+           for r in alias_components(df).collect()}
+    expected = _components([(s, k) for s, k in rows if s is not None and k is not None])
+    expected["lonely"] = ("lonely", 1, 0)
+    assert got == expected
+
+
 def test_conflicts_and_resolution(spark):
     aliases = spark.createDataFrame(ALIASES, "location string, location_key string")
     conflicts = {r.location: (r.n_keys, r.keys, r.n_rows) for r in alias_conflicts(aliases).collect()}
