@@ -68,8 +68,10 @@ def enrollment_trend(enrollment: DataFrame, aliases: DataFrame) -> DataFrame:
         .where(is_month_label("period"))
         .groupBy("location", "period").agg(best)
     )
+    # Clustered by site alone, as in monthly_books: the window below reuses it.
     per_key = (
         per_spelling.join(alias_lookup(aliases), "location")
+        .repartition("location_key")
         .groupBy("location_key", "period").agg(F.max("best").alias("best"))
         .select("location_key", "period", F.col("best.enrollment_count").alias("children_served"))
     )
