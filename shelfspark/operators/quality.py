@@ -210,8 +210,11 @@ def resubmitted_log_conflicts(reading_logs: DataFrame, aliases: DataFrame) -> Da
         .where(F.col("period").rlike(r"^[0-9]{4}-[0-9]{2}$"))
         .groupBy("location", "period", "v").agg(F.count(F.lit(1)).alias("n"))
     )
+    # One shuffle by site-month serves both aggregates below; a site-month
+    # holds only its distinct values at this point.
     per_key_value = (
         per_value.join(alias_lookup(aliases), "location")
+        .repartition("location_key", "period")
         .groupBy("location_key", "period", "v").agg(F.sum("n").alias("n"))
     )
     return (
