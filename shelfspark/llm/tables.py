@@ -45,26 +45,35 @@ class KeyFilter:
 
 def connected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every end of an edge; a component is named by its
-    smallest node. Labels spread along edges and then jump to their label's own
-    label until nothing changes, so long chains take few rounds."""
-    both = stored(
-        edges.select(F.col(a).alias("node"), F.col(b).alias("near"))
-        .union(edges.select(F.col(b), F.col(a)))
-        .distinct()
-    )
-    labels = stored(both.groupBy("node").agg(F.least("node", F.min("near")).alias("component")))
+    smallest node.
+
+    Every node points to its smallest neighbour if that is smaller, and pointers
+    are followed to their end. Edges are then drawn between these ends, and the
+    next round goes on with the few that still join different ones, until none
+    does. So long chains take few rounds and a hub's edges are read once.
+    """
+    edges = stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).distinct())
+    labels = None
     while True:
-        near = labels.select(F.col("node").alias("near"), F.col("component").alias("theirs"))
-        spread = (
-            both.join(near, "near").groupBy("node").agg(F.min("theirs").alias("theirs"))
-            .join(labels, "node")
-            .select("node", F.col("component").alias("old"), F.least("component", "theirs").alias("mid"))
-        )
-        jump = labels.select(F.col("node").alias("mid"), F.col("component").alias("next"))
-        new = stored(spread.join(jump, "mid").select("node", "old", F.least("mid", "next").alias("component")))
-        if new.where("old <> component").isEmpty():
-            return new.select("node", "component")
-        labels = new.select("node", "component")
+        both = edges.union(edges.select("b", "a"))
+        ends = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("end")))
+        while True:
+            following = ends.select(F.col("node").alias("end"), F.col("end").alias("next"))
+            moved = stored(ends.join(following, "end").select("node", F.col("next").alias("end"), (F.col("next") < F.col("end")).alias("moved")))
+            ends = moved.select("node", "end")
+            if moved.where("moved").isEmpty():
+                break
+        if labels is None:
+            labels = ends.withColumnRenamed("end", "component")
+        else:
+            further = ends.select(F.col("node").alias("component"), F.col("end").alias("further"))
+            labels = stored(labels.join(further, "component", "left")
+                            .select("node", F.coalesce("further", "component").alias("component")))
+        left, right = (ends.select(F.col("node").alias(x), F.col("end").alias(f"end_{x}")) for x in ("a", "b"))
+        edges = stored(edges.join(left, "a").join(right, "b").where("end_a <> end_b")
+                       .select(F.col("end_a").alias("a"), F.col("end_b").alias("b")).distinct())
+        if edges.isEmpty():
+            return labels
 
 
 def without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
