@@ -60,12 +60,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = find_secrets(_table(spark, folder, "documents"))
     plain = F.filter("spans", lambda s: s["layer"] == 0)
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        *[number(kind) for kind in KINDS],
         F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "n_closed")
 
 
