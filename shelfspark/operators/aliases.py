@@ -26,17 +26,21 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     )
 
 
-def resolve_locations(facts: DataFrame, aliases: DataFrame) -> DataFrame:
+def resolve_locations(facts: DataFrame, aliases: DataFrame, parts: int = 32) -> DataFrame:
     """Every fact row, unchanged, plus its ``location_key`` (null when the
     spelling does not resolve). Row count is preserved.
 
     The lookup side has at most one row per spelling, so the left join never
-    fans out. The planner broadcasts it only when its measured size is under
-    the broadcast threshold; AQE splits a hot spelling's partition otherwise.
+    fans out. A busy site's spelling can hold most rows, so each spelling is
+    split into ``parts`` by a hash of the rest of the row, and the lookup, which
+    is far smaller than the facts, has a copy for each part. The split holds
+    whether or not the session re-plans skewed joins.
     """
-    return facts.join(alias_lookup(aliases), on="location", how="left").select(
-        *facts.columns, "location_key"
-    )
+    rest = [c for c in facts.columns if c != "location"]
+    part = F.pmod(F.xxhash64(*rest), F.lit(parts)).cast("int") if rest else F.lit(0)
+    lookup = alias_lookup(aliases).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return facts.withColumn("_part", part).join(lookup, ["location", "_part"], "left").select(
+        *facts.columns, "location_key")
 
 
 def alias_conflicts(aliases: DataFrame) -> DataFrame:

@@ -203,12 +203,12 @@ def workbook_timeliness(reading_logs: DataFrame, lag_days: int = 90) -> DataFram
 
 def resubmitted_log_conflicts(reading_logs: DataFrame, aliases: DataFrame) -> DataFrame:
     """Site-months whose rows disagree on books read: rows, distinct non-null
-    values, smallest and largest. Reduced per spelling and value first."""
-    period = normalize_period("period")
+    values, smallest and largest. Reduced per spelling, period label and value
+    first, so labels are normalised on far fewer rows."""
     per_value = (
-        reading_logs.select("location", period.alias("period"), coerce_number("books_read").alias("v"))
+        reading_logs.groupBy("location", "period", "books_read").agg(F.count(F.lit(1)).alias("n"))
+        .select("location", normalize_period("period").alias("period"), coerce_number("books_read").alias("v"), "n")
         .where(F.col("period").rlike(r"^[0-9]{4}-[0-9]{2}$"))
-        .groupBy("location", "period", "v").agg(F.count(F.lit(1)).alias("n"))
     )
     # One shuffle by site-month serves both aggregates below; a site-month
     # holds only its distinct values at this point.

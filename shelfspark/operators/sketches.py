@@ -30,16 +30,17 @@ def books_read_quantiles(monthly: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def distinct_spellings_per_site(aliases: DataFrame, *facts: DataFrame) -> DataFrame:
-    """Per resolved site: approximate number of distinct location texts that
-    name it across the given fact tables."""
+    """Per resolved site: number of distinct location texts that name it across
+    the given fact tables. Texts are reduced to distinct ones before the join, so
+    counting them exactly costs less than a sketch per site would."""
     spellings = None
     for df in facts:
         s = df.select("location").distinct()
         spellings = s if spellings is None else spellings.unionByName(s)
     return (
-        spellings.join(alias_lookup(aliases), "location")
+        spellings.distinct().join(alias_lookup(aliases), "location")
         .groupBy("location_key")
-        .agg(F.approx_count_distinct("location", DISTINCT_RSD).alias("n_spellings"))
+        .agg(F.count(F.lit(1)).alias("n_spellings"))
     )
 
 

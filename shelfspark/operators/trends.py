@@ -18,17 +18,17 @@ from shelfspark.operators.aliases import alias_lookup
 def monthly_books(reading_logs: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per (site, month): books read (unusable values as 0) and row count.
 
-    Reduced per spelling and month before the alias join. The reduced rows
+    Reduced per spelling and period label before labels are normalised and
+    spellings resolved, so both work on far fewer rows. The reduced rows
     are then clustered by site alone: the per-site sum needs no second
     shuffle, and the site windows and registry joins downstream reuse the
     same partitioning. A site holds at most one row per spelling and month
     here, so clustering by site cannot build a hot partition."""
     per_spelling = (
-        reading_logs.select("location", normalize_period("period").alias("period"),
-                            F.coalesce(coerce_number("books_read"), F.lit(0.0)).alias("b"))
+        reading_logs.groupBy("location", "period")
+        .agg(F.sum(F.coalesce(coerce_number("books_read"), F.lit(0.0))).alias("b"), F.count(F.lit(1)).alias("n"))
+        .withColumn("period", normalize_period("period"))
         .where(is_month_label("period"))
-        .groupBy("location", "period")
-        .agg(F.sum("b").alias("b"), F.count(F.lit(1)).alias("n"))
     )
     return (
         per_spelling.join(alias_lookup(aliases), "location")

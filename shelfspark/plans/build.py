@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shelfspark.functions.text import first_number, strip_ws
 from shelfspark.operators import master as mst
 from shelfspark.operators import quality, unpivot
 from shelfspark.session import job_dir
@@ -89,6 +90,28 @@ def combined_records(spark: SparkSession, folder: str, output_dir: str | None =
     return _write_parquet(combined, f"{out}/combined")
 
 
+def stored_table_lookup(spark: SparkSession, folder: str, name: str = "master", partner: str | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Fetch the site ``master`` or the ``combined`` fact table as last written
+    by its job. A partner selection (``All``, empty or None for none) narrows the
+    master; the combined table is shared by all partners. A table that was never
+    written is built first."""
+    job, make = {"master": ("site_master", build_site_master),
+                 "combined": ("combined_records", combined_records)}[name]
+    path = f"{job_dir(spark, job, folder, output_dir)}/{name}"
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        make(spark, folder, output_dir)
+        df = spark.read.parquet(path)
+    return df if partner in (None, "", "All") or name == "combined" else df.where(F.col("partner") == partner)
+
+
+def stored_master_lookup(spark: SparkSession, folder: str, partner: str | None = "Kite") -> DataFrame:
+    """The stored site master's rows of one partner, all columns as stored."""
+    return stored_table_lookup(spark, folder, "master", partner)
+
+
 def registry_validation(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Check every registry row; write invalid rows (all columns and their
     issues) to a quarantine table and valid rows onward. Returns
@@ -114,8 +137,9 @@ def tidy_tables_csv_round_trip(spark: SparkSession, folder: str, output_dir: str
 
 def workbook_tidy_tables(grid: DataFrame, catalog: DataFrame, codes) -> dict[str, DataFrame]:
     """The six tidy tables parsed from raw workbook grids, in the tidy
-    tables' column layout (plus ``workbook``). ``codes`` are the partner
-    codes in list order (a list or an array column)."""
+    tables' column layout (plus ``workbook``). Enrollment counts are the first
+    number of their cell (``354 (est)`` is 354), whose text is kept beside them.
+    ``codes`` are the partner codes in list order (a list or an array column)."""
     assessments = unpivot.assessment_year_melt(grid, catalog).select(
         "partner", "source_sheet", "section", "entity", "metric", "student_group", "school_year",
         "value", "notes", "workbook")
@@ -126,9 +150,8 @@ def workbook_tidy_tables(grid: DataFrame, catalog: DataFrame, codes) -> dict[str
         "workbook")
     enrollment = unpivot.enrollment_blocks(grid, codes).select(
         "category", "partner", "location", "period",
-        F.regexp_extract(F.replace(F.col("enrollment_count"), F.lit(","), F.lit("")), r"^\s*([0-9]+)\s*$", 1)
-        .try_cast("bigint").alias("enrollment_count"),
-        "notes", "workbook")
+        F.floor(first_number("enrollment_count")).cast("bigint").alias("enrollment_count"),
+        "notes", "workbook", F.col("enrollment_count").alias("enrollment_text"))
     logs = unpivot.reading_log_blocks(grid, codes).select(
         "category", "partner", "location", "period", "books_read", "met_minimum", "notes", "workbook")
     dissemination = unpivot.dissemination_list(grid, codes).select(
@@ -170,40 +193,80 @@ def convert_workbook_archive(spark: SparkSession, folder: str, output_dir: str |
     return counts
 
 
-def restartable_log_load(spark: SparkSession, folder: str, output_dir: str | None = None,
-                         n_chunks: int = 4, stop_after_chunks: int | None = None) -> DataFrame:
+def workbooks_to_site_master(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """From raw workbooks to the site master: convert them to the six tidy
+    tables, write these and their union as headed CSV, build the master from
+    what was written, and write it with its export and the row counts.
+
+    Sheet rows have no arrival time unless the grid has a ``received_at``
+    column (files' modification times); ties then pass to the next criterion.
+    """
+    t = SourceTables(spark, folder)
+    out = job_dir(spark, "workbooks_to_site_master", folder, output_dir)
+    tables = workbook_tidy_tables(t.sheet_grid, t.sheet_catalog, t.partner_code_array())
+    for name, df in tables.items():
+        if "location" in df.columns:
+            df = df.withColumn("location", strip_ws("location"))
+        extra = [c for c in df.columns if c == "enrollment_text"]
+        columns = [f.name for f in spark.createDataFrame([], SCHEMAS[name]).schema]
+        df = df.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+        write_csv(df.select(*columns, *extra), f"{out}/{name}.csv")
+    # A header names more columns than the schema where the raw text is kept.
+    written = {name: read_csv(spark, f"{out}/{name}.csv", SCHEMAS[name] + (
+        ", enrollment_text string" if name == "enrollment" else "")) for name in TIDY_TABLES}
+    write_csv(stack_tidy_tables(written), f"{out}/combined.csv")
+    master = _write_parquet(
+        mst.build_master(t.site_registry, t.site_aliases, written["dissemination"], written["enrollment"],
+                         written["library_usage"], written["reading_logs"]).orderBy(*mst.master_order()), f"{out}/master")
+    write_csv(mst.dashboard_export(master), f"{out}/dashboard_export")
+    counts = None
+    for name, df in [*written.items(), ("master", master)]:
+        n = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
+        counts = n if counts is None else counts.union(n)
+    write_csv(counts, f"{out}/row_counts")
+    return master.orderBy(*mst.master_order())
+
+
+def _load_chunk(rows: DataFrame, workbooks: DataFrame, target: str, commits: str) -> None:
+    """Write whole workbooks into the target, then record them as committed.
+    Writing a workbook again replaces its rows."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("workbook").parquet(target))
+    workbooks.write.mode("append").parquet(commits)
+
+
+def restartable_log_load(spark: SparkSession, folder: str, output_dir: str | None = None, n_chunks: int = 4,
+                         rows_per_file: int = 1_000_000) -> DataFrame:
     """Load the reading logs workbook by workbook into a target table that a
     stop and restart neither loses nor doubles.
 
-    The target is partitioned by workbook and written with dynamic partition
-    overwrite, so writing a workbook again replaces its rows. A commit log
-    records the workbooks whose write finished; a rerun skips them (anti
-    join) and redoes only the rest. Pending workbooks are grouped into
-    ``n_chunks`` hash buckets, one write per bucket, so progress is saved
-    bucket by bucket while every workbook is loaded in full. Each bucket
-    scans the source again; with a source partitioned by workbook the
-    bucket filter prunes files instead, and ``n_chunks=1`` is one pass.
-    ``stop_after_chunks`` ends the run early (as a stop would).
+    The source is read once: rows of workbooks not committed yet are staged in
+    ``n_chunks`` folders by a hash of the workbook. Then chunk by chunk is
+    written to the target, which is partitioned by workbook, and its workbooks
+    are recorded as committed. A restart skips these. A workbook is dealt to
+    about one task for each ``rows_per_file`` of its rows, so large ones spread
+    and small ones make one file.
     """
     out = job_dir(spark, "restartable_log_load", folder, output_dir)
-    target, commits = f"{out}/target", f"{out}/committed_workbooks"
+    target, commits, staged = f"{out}/target", f"{out}/committed_workbooks", f"{out}/staged"
     logs = SourceTables(spark, folder).reading_logs
     try:
-        committed = spark.read.schema("workbook string").parquet(commits)
+        # One row per workbook, known to be few by counting them.
+        committed = spark.read.schema("workbook string").parquet(commits).distinct()
+        committed = F.broadcast(committed) if committed.count() <= 100_000 else committed
+        pending = logs.join(committed, "workbook", "left_anti").select(*logs.columns)
     except AnalysisException:
-        committed = spark.createDataFrame([], "workbook string")
-    pending = logs.join(committed, "workbook", "left_anti").withColumn(
-        "_chunk", F.pmod(F.xxhash64("workbook"), F.lit(n_chunks)))
-    done = 0
+        pending = logs
+    (pending.withColumn("_chunk", F.pmod(F.xxhash64("workbook"), F.lit(n_chunks)))
+     .write.mode("overwrite").partitionBy("_chunk").parquet(staged))
+    read = spark.read.schema(f"{SCHEMAS['reading_logs']}, _chunk bigint").parquet(staged)
     for chunk in range(n_chunks):
-        if stop_after_chunks is not None and done >= stop_after_chunks:
-            break
-        part = pending.where(F.col("_chunk") == chunk).drop("_chunk")
-        (part.select(*[c for c in logs.columns if c != "workbook"], "workbook")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("workbook").parquet(target))
-        part.select("workbook").distinct().write.mode("append").parquet(commits)
-        done += 1
+        rows = read.where(F.col("_chunk") == chunk).drop("_chunk")
+        files = rows.groupBy("workbook").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+        dealt = rows.join(F.broadcast(files) if files.count() <= 100_000 else files, "workbook").withColumn(
+            "_part", F.pmod(F.xxhash64(*logs.columns), F.col("_files")))
+        columns = [c for c in logs.columns if c != "workbook"]
+        _load_chunk(dealt.repartition("workbook", "_part").select(*columns, "workbook"),
+                    files.select("workbook"), target, commits)
     try:
         return spark.read.schema(SCHEMAS["reading_logs"]).parquet(target).select(*logs.columns)
     except AnalysisException:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import geo, quality, reports
 from shelfspark.operators import measures as ms
+from shelfspark.session import checkpoint_root
 from shelfspark.sources.tables import SourceTables
 
 HUB_MAP_SIZE = 8
@@ -29,9 +30,11 @@ def report_set(spark: SparkSession, folder: str, partner: str | None = "All",
                types: Sequence[str] | None = (), hubs_only: bool = False) -> dict[str, DataFrame]:
     """Report name -> DataFrame for one dashboard selection."""
     t = SourceTables(spark, folder)
+    # All reports start from the sites; Spark deletes their file once no report refers to it.
+    checkpoint_root(spark)
     sites = ms.with_books_share(ms.site_measures(
         t.site_registry, t.site_aliases, t.dissemination, t.enrollment, t.library_usage, t.reading_logs,
-        keep=("lfl_boxes", "latitude", "longitude", "notes"))).persist()
+        keep=("lfl_boxes", "latitude", "longitude", "notes"))).checkpoint()
     selected = reports.filter_sites(sites, partner, types)
     located = geo.located(selected)
     map_sites = (located.orderBy(F.col("hub_score").desc(), F.col("location_key").asc()).limit(HUB_MAP_SIZE)
@@ -63,7 +66,7 @@ def dashboard_report_set(spark: SparkSession, folder: str, partner: str | None =
     each of its rows as JSON."""
     parts = []
     for name, df in report_set(spark, folder, partner, types, hubs_only).items():
-        parts.append(df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("record")))
+        parts.append(df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

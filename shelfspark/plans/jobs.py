@@ -294,8 +294,10 @@ def map_centroid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flow_edge_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Lengths need only where the sites are, so no fact table is read."""
     t = SourceTables(spark, folder)
-    return geo.flow_edge_lengths(flow_edges(spark, folder))
+    nothing = {c: F.lit(None).cast("double") for c in ("books_distributed", "circulation_numeric", "books_read_total")}
+    return geo.flow_edge_lengths(geo.flow_edges(t.site_registry.withColumns(nothing), t.site_types))
 
 
 def site_density_grid(spark: SparkSession, folder: str) -> DataFrame:

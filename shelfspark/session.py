@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -62,10 +61,11 @@ def output_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source_dir: str, output_dir: str | None = None) -> str:
     """A per-job, per-source output folder, stable across reruns of the same
     library version (streaming checkpoints are only valid for the plan that
-    wrote them, so a new version starts a fresh folder)."""
+    wrote them, so a new version starts a fresh folder). The source counts as
+    it is written, so the folder doesn't depend on where the driver runs."""
     if output_dir:
         return output_dir.rstrip("/")
     from shelfspark import __version__
 
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
     return f"{output_root(spark)}/{job}/v{__version__}-{tag}"

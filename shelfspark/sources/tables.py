@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.sources.csv import read_csv
+
 ARRIVAL = "workbook string, received_at timestamp_ntz"
 
 SCHEMAS: dict[str, str] = {
@@ -63,8 +65,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of the folder with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, form: str = "parquet") -> DataFrame:
+    """Read one table of the folder with its declared schema, from
+    ``<name>.parquet`` or, with ``form="csv"``, from headed ``<name>.csv``."""
+    if form == "csv":
+        return read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
@@ -83,19 +88,21 @@ def read_stream(spark: SparkSession, folder: str, name: str,
 
 
 class SourceTables:
-    """Lazy access to the tables of one folder: ``tables.dissemination``."""
+    """Lazy access to the tables of one folder: ``tables.dissemination``.
+    ``form`` is ``parquet`` or ``csv``, by default as ``spark.shelfspark.tableFormat`` says."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, form: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.form = form or spark.conf.get("spark.shelfspark.tableFormat", "parquet")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, self.form)
 
     def partner_code_array(self) -> Column:
         """Partner codes ordered by position, as one array value (a scalar

@@ -93,11 +93,14 @@ def streaming_dedup_reading_logs(spark: SparkSession, folder: str, output_dir: s
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct reading-log row once to the target table, however
     far apart its copies arrive (all nine columns compared, nulls equal).
-    The seen rows live in the (RocksDB-backed, partitioned) state store."""
+    The (RocksDB-backed, partitioned) state store keeps a digest of each row."""
     base = job_dir(spark, "stream_dedup_reading_logs", folder, output_dir)
     target, checkpoint = f"{base}/target", f"{base}/checkpoint"
     logs = read_stream(spark, folder, "reading_logs", max_files_per_trigger)
-    run_to_completion(logs.dropDuplicates().writeStream.format("parquet").option("path", target), checkpoint)
+    # Lengths keep values apart, and nulls differ from every text.
+    values = [F.coalesce(F.concat(F.length(c), F.lit(":"), c), F.lit("-")) for c in (F.col(n).cast("string") for n in logs.columns)]
+    distinct = logs.withColumn("_digest", F.unhex(F.sha2(F.concat(*values), 256))).dropDuplicates(["_digest"]).drop("_digest")
+    run_to_completion(distinct.writeStream.format("parquet").option("path", target), checkpoint)
     return spark.read.schema(logs.schema).parquet(target)
 
 
@@ -161,9 +164,10 @@ def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str |
     busy site's rows are pre-aggregated in every task. Each micro-batch
     stores the spelling states that changed, finds the sites they resolve
     to, re-derives those sites' master rows from all their spellings'
-    states, and merges only those rows into the stored master. The share of
-    all books depends on every site, so it is computed when the stored master
-    is read.
+    states, and merges only those rows into the stored master. Sites whose
+    registry row or spellings were edited since the first run are derived anew
+    when the master is read, and so is the share of all books, which depends on
+    every site.
     """
     base = job_dir(spark, "master_upsert", folder, output_dir)
     store, spellings, checkpoint = f"{base}/master", f"{base}/spellings", f"{base}/checkpoint"
@@ -175,7 +179,11 @@ def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str |
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{spellings}/batch_id={batch_id}")
         changed = batch.select("location").join(lookup, "location").select("location_key").distinct()
-        state = current_rows(spark, spellings, ["location"], up_to_batch=batch_id)
+        rows(changed, current_rows(spark, spellings, ["location"], up_to_batch=batch_id)) \
+            .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+
+    def rows(changed: DataFrame, state: DataFrame) -> DataFrame:
+        """Master rows of the changed sites from all their spellings' states."""
         per_site = _reductions(
             state.join(lookup, "location").join(changed, "location_key", "left_semi"), "location_key")
         distribution = per_site.where(F.col("has_d")).select(
@@ -196,18 +204,40 @@ def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str |
             "location_key", F.col("r_books").alias("books_read_total"),
             F.col("r_met").alias("participants_met_minimum"))
         sites = registry.join(changed, "location_key", "left_semi")
-        rows = mst.combine_site_facts(sites, distribution, enrollment, usage, logs)
-        rows.select(*[c for c in mst.MASTER_COLUMNS if c != "pct_of_ecosystem_books"]) \
-            .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        return mst.combine_site_facts(sites, distribution, enrollment, usage, logs).select(*kept)
 
+    kept = [c for c in mst.MASTER_COLUMNS if c != "pct_of_ecosystem_books"]
     _seed_master(registry, store)
+    for name, table in (("registry", registry), ("aliases", t.site_aliases)):
+        table.write.mode("ignore").parquet(f"{base}/first_{name}")
     run_to_completion(per_spelling.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    stored = current_rows(spark, store, ["location_key"])
+    stored = current_rows(spark, store, ["location_key"]).select(*kept)
+    edited = _edited_sites(registry, spark.read.parquet(f"{base}/first_registry"),
+                           t.site_aliases, spark.read.parquet(f"{base}/first_aliases")).checkpoint()
+    if not edited.isEmpty():
+        try:
+            state = current_rows(spark, spellings, ["location"])
+        except AnalysisException:  # no fact has arrived yet
+            state = spark.createDataFrame([], per_spelling.schema)
+        stored = (stored.join(edited, "location_key", "left_anti").join(registry, "location_key", "left_semi")
+                  .unionByName(rows(edited, state)))
     total = stored.select(F.sum("books_distributed")).scalar()
     with_share = stored.withColumn("pct_of_ecosystem_books", share_pct(F.col("books_distributed"), total))
     return with_share.select(*mst.MASTER_COLUMNS).orderBy(*mst.master_order())
 
 
+def _edited_sites(registry: DataFrame, first_registry: DataFrame, aliases: DataFrame,
+                  first_aliases: DataFrame) -> DataFrame:
+    """Keys of sites whose registry row differs from the first run's, or that
+    share a spelling whose keys differ."""
+    def differing(now: DataFrame, then: DataFrame) -> DataFrame:
+        return now.subtract(then).union(then.subtract(now))
+
+    spellings = differing(aliases, first_aliases).select("location").distinct()
+    keys = aliases.union(first_aliases).join(spellings, "location", "left_semi").select("location_key")
+    return differing(registry, first_registry).select("location_key").union(keys).distinct()
+
+
 def _seed_master(registry: DataFrame, store: str) -> None:
     """Store every registry site with empty measures, once, as batch -1, so
     sites that never receive a fact still have their master row."""

@@ -66,12 +66,42 @@ def test_streams_survive_restart(spark, arrivals, scratch):
     assert _same(run["master"](), build.build_site_master(spark, full, scratch + "/batch_master"))
 
 
-def test_restartable_load_neither_loses_nor_doubles(spark, data_dir, scratch):
+def test_restartable_load_neither_loses_nor_doubles(spark, data_dir, scratch, monkeypatch):
     src = str(data_dir / "odd")
     logs = read_table(spark, src, "reading_logs")
-    partial = build.restartable_log_load(spark, src, scratch, n_chunks=5, stop_after_chunks=2)
-    assert 0 < partial.count() < logs.count()
-    again = build.restartable_log_load(spark, src, scratch, n_chunks=5, stop_after_chunks=1)
-    final = build.restartable_log_load(spark, src, scratch, n_chunks=5)
-    assert again.count() <= final.count()
-    assert _same(final, logs)
+    load, calls = build._load_chunk, []
+
+    def stopping(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        load(*args)
+
+    monkeypatch.setattr(build, "_load_chunk", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        build.restartable_log_load(spark, src, scratch, n_chunks=5)
+    before = spark.read.parquet(f"{scratch}/committed_workbooks").count()
+    assert 0 < before < logs.select("workbook").distinct().count()
+    monkeypatch.setattr(build, "_load_chunk", load)
+    assert _same(build.restartable_log_load(spark, src, scratch, n_chunks=5), logs)
+    commits = spark.read.parquet(f"{scratch}/committed_workbooks")
+    assert commits.count() == commits.distinct().count() == logs.select("workbook").distinct().count()
+    files = spark.read.parquet(f"{scratch}/target").select("workbook", F.input_file_name().alias("f")).distinct()
+    assert files.groupBy("workbook").count().where("count > 1").isEmpty()
+
+
+def test_master_follows_edits_of_sites_and_aliases(spark, data_dir, scratch):
+    """Sites and spellings added between two runs, though no new fact arrives."""
+    src, folder = str(data_dir / "odd"), f"{scratch}/tables"
+    for name in ("dissemination", "enrollment", "library_usage", "reading_logs", "site_aliases", "site_registry", "site_types"):
+        read_table(spark, src, name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    streams.master_upsert_on_arrival(spark, folder, f"{scratch}/out")
+    unknown = (read_table(spark, src, "dissemination").join(read_table(spark, src, "site_aliases"), "location", "left_anti")
+               .where("location is not null and location <> 'TOTAL' and books_distributed > 0").first()["location"])
+    spark.createDataFrame([(unknown, "new_site")], "location string, location_key string").write.mode("append").parquet(
+        f"{folder}/site_aliases.parquet")
+    site = read_table(spark, src, "site_registry").limit(1).withColumn("location_key", F.lit("new_site"))
+    site.coalesce(1).write.mode("append").parquet(f"{folder}/site_registry.parquet")
+    got = streams.master_upsert_on_arrival(spark, folder, f"{scratch}/out")
+    assert got.where("location_key = 'new_site'").first()["books_distributed"] > 0
+    assert _same(got, build.build_site_master(spark, folder, f"{scratch}/batch"))
