@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.shingles import ALPHANUMERIC, MinHash, mix, shingle_hashes, shingle_sets, word_hashes
-from shelfspark.llm.tables import KeyFilter, stored
+from shelfspark.llm.tables import KeyFilter, by_size, stored
 
 HASHES = 64
 #: Items of up to so many shingles are looked up by all of them.
@@ -86,32 +86,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75, id_col:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = MinHash(HASHES)
-        for batch in batches:
+        for batch in by_size(batches, 1):
             found = []
-            for at in range(0, batch.num_rows, 256):
-                texts = batch.column(1)[at : at + 256].to_pylist()
-                runs, begins = shingle_hashes(*word_hashes(texts, ALPHANUMERIC))
-                for size in sizes if len(runs) else ():
-                    starts, text, follows = _passages(runs, begins, size)
-                    ends = np.minimum(starts + 2 * size, begins[text + 1])
-                    if size == SMALL:
-                        keys = mix(runs).astype(np.int64)
-                        places = np.flatnonzero(wanted(keys))
-                        block = np.searchsorted(starts, places, side="right") - 1
-                        before = (block > 0) & follows[block - 1]
-                        hits = np.concatenate([np.stack([block, places]), np.stack([block - 1, places])[:, before]], axis=1)
-                        hits = [(b, keys[p]) for b, p in hits.T.tolist()]
-                    else:
-                        minima = minhash.segments(runs, starts)
-                        minima[:, :-1] = np.where(follows[:-1], np.minimum(minima[:, :-1], minima[:, 1:]), minima[:, :-1])
-                        keys = _keys(minima, size)
-                        hits = [(b, keys[h, b]) for h, b in np.argwhere(wanted(keys)).tolist()]
-                    by_block: dict[int, set[int]] = {}
-                    for block, key in hits:
-                        by_block.setdefault(block, set()).add(int(key))
-                    for block, own in by_block.items():
-                        passage = np.unique(runs[starts[block] : ends[block]]).astype(np.int64)
-                        found.append((at + int(text[block]), int(starts[block] - begins[text[block]]), size, sorted(own), passage))
+            runs, begins = shingle_hashes(*word_hashes(batch.column(1).to_pylist(), ALPHANUMERIC))
+            for size in sizes if len(runs) else ():
+                starts, text, follows = _passages(runs, begins, size)
+                ends = np.minimum(starts + 2 * size, begins[text + 1])
+                if size == SMALL:
+                    keys = mix(runs).astype(np.int64)
+                    places = np.flatnonzero(wanted(keys))
+                    block = np.searchsorted(starts, places, side="right") - 1
+                    before = (block > 0) & follows[block - 1]
+                    hits = np.concatenate([np.stack([block, places]), np.stack([block - 1, places])[:, before]], axis=1)
+                    hits = [(b, keys[p]) for b, p in hits.T.tolist()]
+                else:
+                    minima = minhash.segments(runs, starts)
+                    minima[:, :-1] = np.where(follows[:-1], np.minimum(minima[:, :-1], minima[:, 1:]), minima[:, :-1])
+                    keys = _keys(minima, size)
+                    hits = [(b, keys[h, b]) for h, b in np.argwhere(wanted(keys)).tolist()]
+                by_block: dict[int, set[int]] = {}
+                for block, key in hits:
+                    by_block.setdefault(block, set()).add(int(key))
+                for block, own in by_block.items():
+                    passage = np.unique(runs[starts[block] : ends[block]]).astype(np.int64)
+                    found.append((int(text[block]), int(starts[block] - begins[text[block]]), size, sorted(own), passage))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([f[0] for f in found], pa.int64())), pa.array([f[1] for f in found], pa.int64()),

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tables import by_size
+
 UNDETERMINED = "und"
 BITS = 15
 _LENGTHS = (1, 2, 3)
@@ -184,7 +186,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = Sequences()
-        for batch in batches:
+        for batch in by_size(batches, 1):
             counts: dict[int, np.ndarray] = {}
             for i, found in sequences.slabs(text.as_py() for text in batch.column(1)):
                 counts[i] = counts.get(i, 0) + np.bincount(found, minlength=1 << BITS)
@@ -224,7 +226,7 @@ def identify(docs: DataFrame, model: Model | None, text_col: str = "text", keep:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = Sequences()
-        for batch in batches:
+        for batch in by_size(batches, len(keep)):
             *kept, texts = batch.columns
             names, scores = shared.value.predict([text.as_py() for text in texts], sequences)
             yield pa.RecordBatch.from_arrays([*kept, pa.array(names, pa.string()), pa.array(scores, pa.float64())],

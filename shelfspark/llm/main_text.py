@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.labelled_pages import labelled_pages
 from shelfspark.llm.page_tree import TreeModel, learn
+from shelfspark.llm.tables import by_size
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel | None = None, id_col: str = "page_id", url_col: str = "url",
@@ -25,7 +26,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel | None = None, id_col:
     model = model or learn(labelled_pages())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 2):
             texts = [model.main_text(html.as_py()) for html in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],

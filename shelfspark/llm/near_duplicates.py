@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.shingles import MinHash, mix, shingle_sets
-from shelfspark.llm.tables import KeyFilter, connected, stored
+from shelfspark.llm.tables import KeyFilter, by_size, connected, stored
 
 BLOCK = 256
 _BATCH = 16
@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = MinHash(hashes)
-        for batch in batches:
+        for batch in by_size(batches, 1):
             values, begins = shingle_sets(batch.column(1).to_pylist())
             sizes = np.diff(begins)
             filled = sizes > 0
@@ -141,13 +141,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = KeyFilter(shared.select("id").distinct(), "id")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                chosen = batch.filter(pa.array(wanted(_numbers(batch.column(0)))))
-                values, begins = shingle_sets(chosen.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [chosen.column(0), pa.array([values[a:b].tobytes() for a, b in zip(begins, begins[1:], strict=False)],
-                                                pa.binary())], names=["id", "shingles"])
+        for batch in by_size(batches, 1):
+            chosen = batch.filter(pa.array(wanted(_numbers(batch.column(0)))))
+            values, begins = shingle_sets(chosen.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [chosen.column(0), pa.array([values[a:b].tobytes() for a, b in zip(begins, begins[1:], strict=False)],
+                                            pa.binary())], names=["id", "shingles"])
 
     involved = shared.select("id").distinct()
     sets = stored(texts.where("id is not null").mapInArrow(sets_of, "id long, shingles binary")

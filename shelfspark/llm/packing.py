@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.tables import stored
+from shelfspark.llm.tables import by_size, stored
 from shelfspark.llm.tokens import token_bytes
 
 GROUP = 4096
@@ -110,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 20
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 2):
             place, piece, start, length, checksum = [], [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 ids = token_bytes(text.as_py(), name) + end

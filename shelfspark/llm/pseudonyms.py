@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tables import by_size
+
 ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
@@ -181,7 +183,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", count_col:
     at = [f.name for f in columns].index(text_col)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, at):
             done = [pseudonymised(text.as_py(), key) for text in batch.column(at)]
             arrays = list(batch.columns)
             arrays[at] = pa.array([text for text, _ in done], pa.string())

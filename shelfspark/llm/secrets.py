@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.tables import by_size
+
 _ASCII = re.ASCII | re.IGNORECASE
 #: Kind, pattern, group to measure, characters it needs at least.
 PATTERNS = (
@@ -170,7 +172,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("layer", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 1):
             found = [secrets_of(text.as_py(), largest_layer) for text in batch.column(1)]
             spans = [[dict(zip(("kind", "start", "end", "layer"), s, strict=True)) for s in spans] for spans, _ in found]
             yield pa.RecordBatch.from_arrays(

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.session import checkpoint_root
 
 _FILTER_BITS = 26
+_BATCH_BYTES = 1 << 22
+
+
+def by_size(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about 4 MB of text in column ``text``, or one
+    longer text, so that what a task holds doesn't depend on the rows' size."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(lengths, dtype=np.int64), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + _BATCH_BYTES, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-_MOST_PARTS = 1_000_000
+#: Parts and words kept by a worker: about 100 MB.
+_MOST_PARTS = 300_000
 _PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xAC\xAE-ɏ]+")
 # Control characters that Python splits at but the tokenizer keeps.
 _KEPT_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
