@@ -15,11 +15,12 @@ from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.packing import pack_documents
 from shelfspark.llm.pseudonyms import pseudonymise
 from shelfspark.llm.queries import pseudonym_key
-from shelfspark.llm.tables import stored, without
+from shelfspark.llm.tables import corpus_table, small_batches, stored, without
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told: those without any letter."""
+    small_batches(spark)
     model = train(docs.where(~held_out()))
     return identify(docs, model, keep=docs.columns).where(f"lang_pred <> '{UNDETERMINED}'").drop("lang_pred", "score")
 
@@ -31,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    return without(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    return without(docs, find_leaks(docs, corpus_table(spark, f"{folder}/benchmark.parquet")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over ``<folder>/documents.parquet``, each on what the one
     before kept."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = corpus_table(spark, f"{folder}/documents.parquet")
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, folder))
     return STAGES[-1][1](spark, docs, folder)

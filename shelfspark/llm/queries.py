@@ -19,12 +19,13 @@ from shelfspark.llm.packing import pack_documents
 from shelfspark.llm.pseudonyms import pseudonymise
 from shelfspark.llm.secrets import KINDS, find_secrets
 from shelfspark.llm.sharding import shuffled_shards
+from shelfspark.llm.tables import corpus_table
 
 PSEUDONYM_KEY_CONF = "spark.shelfspark.pseudonymKey"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return corpus_table(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:

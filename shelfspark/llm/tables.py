@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.session import checkpoint_root
@@ -36,6 +36,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Spark sends rows to Python by the ten thousand, which is a lot of memory
+    for long texts. Where the session still has that setting, lower it."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, "1000")
+
+
+def corpus_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table of texts, to be worked on in small batches."""
+    small_batches(spark)
+    return spark.read.parquet(path)
+
+
 class KeyFilter:
     """A fixed-size bitmap of 64-bit keys for dropping rows before a join.
 

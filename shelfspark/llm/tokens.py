@@ -62,6 +62,11 @@ class _Parts(dict):
 _LOADED: dict[str, _Parts] = {}
 
 
+def forget() -> None:
+    """Free what the worker has kept; it may do quite other work next."""
+    _LOADED.clear()
+
+
 def token_bytes(text: str | None, path: str) -> bytes:
     """Token ids of the text, 4 bytes each, for the tokenizer file at ``path``."""
     parts = _LOADED.get(path)
