@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.tables import by_size, stored
-from shelfspark.llm.tokens import forget, token_bytes
+from shelfspark.llm.tokens import token_bytes
 
 GROUP = 4096
 #: Sequences filled up to this share are final before the last round.
@@ -110,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 20
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, 2):
+        for batch in by_size(batches, 2, keep=name):
             place, piece, start, length, checksum = [], [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 ids = token_bytes(text.as_py(), name) + end
@@ -126,7 +126,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 20
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(piece, pa.int32()),
                  *(pa.array(x, pa.int64()) for x in (start, length, checksum))],
                 names=["row", "id", "piece", "start", "length", "ids_crc32"])
-        forget()
 
     columns = "row long, id long, piece int, start long, length long, ids_crc32 long"
     pieces = stored(

@@ -16,9 +16,16 @@ _FILTER_BITS = 26
 _BATCH_BYTES = 1 << 22
 
 
-def by_size(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+#: What this worker process keeps from task to task, by name.
+KEPT: dict[str, object] = {}
+
+
+def by_size(batches: Iterator[pa.RecordBatch], text: int, keep: str | None = None) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about 4 MB of text in column ``text``, or one
-    longer text, so that what a task holds doesn't depend on the rows' size."""
+    longer text, so that what a task holds doesn't depend on the rows' size.
+    Frees what the worker has kept for other work than ``keep``."""
+    for name in [k for k in KEPT if k != keep]:
+        del KEPT[name]
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(lengths, dtype=np.int64), 0

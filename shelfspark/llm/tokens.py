@@ -12,6 +12,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from shelfspark.llm.tables import KEPT
+
 #: Parts and words kept by a worker: about 100 MB.
 _MOST_PARTS = 300_000
 _PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xAC\xAE-ɏ]+")
@@ -59,19 +61,11 @@ class _Parts(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-_LOADED: dict[str, _Parts] = {}
-
-
-def forget() -> None:
-    """Free what the worker has kept; it may do quite other work next."""
-    _LOADED.clear()
-
-
 def token_bytes(text: str | None, path: str) -> bytes:
     """Token ids of the text, 4 bytes each, for the tokenizer file at ``path``."""
-    parts = _LOADED.get(path)
+    parts = KEPT.get(path)
     if parts is None:
-        parts = _LOADED[path] = _Parts(path)
+        parts = KEPT[path] = _Parts(path)
     if not text:
         return b""
     if any(c in text for c in _KEPT_CONTROLS):
