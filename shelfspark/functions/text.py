@@ -142,9 +142,26 @@ def round_half_even_1(x: Column) -> Column:
     return F.rint(x * F.lit(10.0)) / F.lit(10.0)
 
 
-def is_month_label(c: Column | str) -> Column:
-    """True for labels of the form ``YYYY-MM`` (also matches ``YYYY-yy``)."""
-    return _col(c).rlike(r"^[0-9]{4}-[0-9]{2}$")
+def is_month(c: Column | str) -> Column:
+    """True for months ``YYYY-MM`` with MM from 01 to 12."""
+    return _col(c).rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
+
+
+def is_school_year(c: Column | str) -> Column:
+    """True for school years ``YYYY-yy``, yy being the last two digits of the
+    year after YYYY; months such as ``2023-04`` are none."""
+    p = _col(c)
+    follows = F.substring(p, 6, 2).try_cast("int") == (F.substring(p, 1, 4).try_cast("int") + 1) % 100
+    return p.rlike(r"^[0-9]{4}-[0-9]{2}$") & follows
+
+
+def school_year_of_month(c: Column | str) -> Column:
+    """School year ``YYYY-yy``, August to July, that a month ``YYYY-MM`` is in."""
+    p = _col(c)
+    y, m = F.substring(p, 1, 4).try_cast("int"), F.substring(p, 6, 2).try_cast("int")
+    start = F.when(m >= 8, y).otherwise(y - 1)
+    return F.concat(F.lpad(start.cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad(((start + 1) % 100).cast("string"), 2, "0"))
 
 
 def school_year_of(c: Column | str) -> Column:

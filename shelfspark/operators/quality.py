@@ -41,6 +41,16 @@ def gap_report(sites: DataFrame) -> DataFrame:
     )
 
 
+def coordinate_issues(latitude: str, longitude: str) -> tuple[Column, ...]:
+    """What makes a site's coordinates unusable, each null where it doesn't apply."""
+    lat, lon = F.col(latitude), F.col(longitude)
+    return (
+        F.when(lat.isNull() | lon.isNull(), F.lit("coordinates_missing")),
+        F.when((lat < -90) | (lat > 90) | (lon < -180) | (lon > 180), F.lit("coordinates_out_of_range")),
+        F.when((lat == 0) & (lon == 0), F.lit("coordinates_zero")),
+    )
+
+
 def registry_issues(registry: DataFrame, site_types: DataFrame) -> DataFrame:
     """Every registry row with its ``issues`` text and ``valid`` flag.
 
@@ -49,13 +59,10 @@ def registry_issues(registry: DataFrame, site_types: DataFrame) -> DataFrame:
     small fixed dimension and is broadcast.
     """
     known = F.broadcast(site_types.select(F.col("ecosystem_type").alias("_known_type")).distinct())
-    lat, lon = F.col("latitude"), F.col("longitude")
     joined = registry.join(known, registry["ecosystem_type"] == known["_known_type"], "left")
     issues = F.concat_ws(
         "; ",
-        F.when(lat.isNull() | lon.isNull(), F.lit("coordinates_missing")),
-        F.when((lat < -90) | (lat > 90) | (lon < -180) | (lon > 180), F.lit("coordinates_out_of_range")),
-        F.when((lat == 0) & (lon == 0), F.lit("coordinates_zero")),
+        *coordinate_issues("latitude", "longitude"),
         F.when(F.col("_known_type").isNull(), F.lit("type_unknown")),
         F.when(F.col("lfl_boxes").isNotNull() & coerce_number("lfl_boxes").isNull(),
                F.lit("boxes_unreadable")),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import coerce_number, is_month_label, normalize_period
+from shelfspark.functions.text import coerce_number, is_month, is_school_year, normalize_period, school_year_of_month
 from shelfspark.operators.aliases import alias_lookup
 
 
@@ -28,7 +28,7 @@ def monthly_books(reading_logs: DataFrame, aliases: DataFrame) -> DataFrame:
         reading_logs.groupBy("location", "period")
         .agg(F.sum(F.coalesce(coerce_number("books_read"), F.lit(0.0))).alias("b"), F.count(F.lit(1)).alias("n"))
         .withColumn("period", normalize_period("period"))
-        .where(is_month_label("period"))
+        .where(is_month("period"))
     )
     return (
         per_spelling.join(alias_lookup(aliases), "location")
@@ -65,7 +65,7 @@ def enrollment_trend(enrollment: DataFrame, aliases: DataFrame) -> DataFrame:
     per_spelling = (
         enrollment.select("location", normalize_period("period").alias("period"),
                           "received_at", "workbook", "enrollment_count")
-        .where(is_month_label("period"))
+        .where(is_school_year("period"))
         .groupBy("location", "period").agg(best)
     )
     # Clustered by site alone, as in monthly_books: the window below reuses it.
@@ -109,3 +109,65 @@ def assessment_trend(reading_assessments: DataFrame) -> DataFrame:
         F.lag("school_year").over(w).alias("prev_year"),
         (F.col("value") - F.lag("value").over(w)).alias("change"),
     )
+
+
+def reading_beside_results(reading_assessments: DataFrame, monthly: DataFrame, enrolled: DataFrame,
+                           registry: DataFrame) -> DataFrame:
+    """Each partner's mean result per school year, metric and student group,
+    beside the books its children read that year.
+
+    ``monthly`` comes from ``monthly_books`` and ``enrolled`` from
+    ``enrollment_trend``. School years run from August to July. Figures with
+    nothing to add up are null, as is a ratio over no children.
+    """
+    keys = ["partner", "school_year", "metric", "student_group"]
+    results = (
+        reading_assessments.withColumn("school_year", normalize_period("school_year"))
+        .where(F.col("school_year").isNotNull())
+        .groupBy(*keys).agg(F.avg(coerce_number("value")).alias("mean_value"))
+    )
+    # Per site and year first: the registry join then sees a year's row, not twelve.
+    books = monthly.groupBy("location_key", school_year_of_month("period").alias("school_year")).agg(
+        F.sum("books_read").alias("books_read"))
+    children = enrolled.select("location_key", F.col("period").alias("school_year"), "children_served")
+    beside = (
+        books.unionByName(children, allowMissingColumns=True)
+        .join(registry.select("location_key", "partner"), "location_key")
+        .groupBy("partner", "school_year")
+        .agg(F.sum("children_served").cast("bigint").alias("children_served"), F.sum("books_read").alias("books_read"))
+    )
+    return results.join(beside, ["partner", "school_year"], "left").select(
+        *keys, "mean_value", "children_served", "books_read",
+        F.try_divide("books_read", F.col("children_served").cast("double")).alias("books_per_child"))
+
+
+def replenishment_forecast(monthly: DataFrame, recent: int = 24, months_back: int = 12) -> DataFrame:
+    """Books each site is expected to log next month if it reports, and what the
+    same forecast said for each of the last ``months_back`` months.
+
+    The forecast is the median of the site's ``recent`` latest figures before the
+    month in question, which single busy months don't sway. One row per month and
+    site with an earlier figure; ``actual_books`` is null where none was logged.
+    """
+    latest = monthly.select(F.to_date(F.concat(F.max("period"), F.lit("-01")))).scalar()
+    targets = F.transform(F.sequence(F.lit(1 - months_back), F.lit(1)),
+                          lambda k: F.date_format(F.add_months(F.col("latest"), k), "yyyy-MM"))
+    # A site's history holds one figure a month.
+    history = (
+        monthly.groupBy("location_key").agg(F.array_sort(F.collect_list(F.struct("period", "books_read"))).alias("figures"))
+        .withColumn("latest", latest)
+        .select("location_key", "figures", F.explode(targets).alias("period"))
+    )
+    before = F.filter("figures", lambda f: f["period"] < F.col("period"))
+    actual = F.get(F.filter("figures", lambda f: f["period"] == F.col("period")), 0)["books_read"]
+    n = F.size("used")
+    return (
+        history.withColumn("before", before).where(F.size("before") > 0)
+        .withColumn("used", F.array_sort(F.transform(
+            F.slice("before", F.greatest(F.size("before") - (recent - 1), F.lit(1)), F.lit(recent)),
+            lambda f: f["books_read"])))
+        .select("location_key", "period",
+                (F.get("used", F.floor((n - 1) / 2).cast("int")) / 2 + F.get("used", F.floor(n / 2).cast("int")) / 2)
+                .alias("predicted_books"),
+                actual.alias("actual_books"))
+    )

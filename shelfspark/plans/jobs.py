@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import coerce_number, first_number, normalize_period, tag_partner
 from shelfspark.operators import aliases as al
-from shelfspark.operators import geo, grids, quality, reports, sketches, trends, unpivot
+from shelfspark.operators import geo, grids, history, namesakes, quality, reports, sketches, trends, unpivot
 from shelfspark.operators import measures as ms
 from shelfspark.sources.tables import SITE_FACT_TABLES, TIDY_TABLES, SourceTables
 
@@ -381,6 +381,32 @@ def assessment_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.assessment_trend(SourceTables(spark, folder).reading_assessments)
 
 
+def reading_beside_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading results beside the books read per child in the same school year."""
+    t = SourceTables(spark, folder)
+    return trends.reading_beside_results(
+        t.reading_assessments, trends.monthly_books(t.reading_logs, t.site_aliases),
+        trends.enrollment_trend(t.enrollment, t.site_aliases), t.site_registry)
+
+
+def replenishment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Books each site will log next month, with the past year's forecasts."""
+    t = SourceTables(spark, folder)
+    return trends.replenishment_forecast(trends.monthly_books(t.reading_logs, t.site_aliases))
+
+
+def partner_summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The partner summary as it stood at the end of every month."""
+    t = SourceTables(spark, folder)
+    return history.partner_summary_history(t.site_registry, t.site_aliases, t.dissemination, t.enrollment,
+                                           t.library_usage, t.reading_logs)
+
+
+def registry_namesakes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites of one partner under one name, with the nearest such namesake."""
+    return namesakes.registry_namesakes(SourceTables(spark, folder).site_registry)
+
+
 # Approximate summaries ---------------------------------------------------------
 
 def approx_books_read_quantiles(spark: SparkSession, folder: str) -> DataFrame:

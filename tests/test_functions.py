@@ -94,3 +94,18 @@ def test_school_year_of(spark):
     df = spark.createDataFrame(cases, "p string, expected string")
     got = {r.p: r.sy for r in df.select("p", text.school_year_of("p").alias("sy")).collect()}
     assert got == dict(cases)
+
+
+@pytest.mark.parametrize("label, month, year", [
+    ("2023-04", True, False), ("2021-22", False, True), ("2011-12", True, True), ("2099-00", False, True),
+    ("2021-23", False, False), ("2023-00", False, False), ("Fall 2023", False, False), (None, None, None),
+])
+def test_months_and_school_years(spark, label, month, year):
+    assert _one(spark, text.is_month, label) == month
+    assert _one(spark, text.is_school_year, label) == year
+
+
+@pytest.mark.parametrize("month, year", [("2023-07", "2022-23"), ("2023-08", "2023-24"), ("2003-04", "2002-03"),
+                                         ("1999-12", "1999-00"), (None, None)])
+def test_school_year_of_month(spark, month, year):
+    assert _one(spark, text.school_year_of_month, month) == year
