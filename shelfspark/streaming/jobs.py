@@ -20,7 +20,7 @@ from shelfspark.operators.aliases import alias_lookup
 from shelfspark.operators.measures import share_pct
 from shelfspark.session import job_dir
 from shelfspark.sources.tables import SourceTables, read_stream
-from shelfspark.streaming.sinks import current_rows, run_to_completion, upsert_batches
+from shelfspark.streaming.sinks import current_rows, run_to_completion, store_batch, upsert_batches
 
 
 def _paths(spark: SparkSession, job: str, folder: str, output_dir: str | None) -> tuple[str, str]:
@@ -46,7 +46,7 @@ def streaming_site_log_totals(spark: SparkSession, folder: str, output_dir: str
                     F.coalesce(coerce_number("met_minimum"), F.lit(0.0)).alias("m"))
         .groupBy("location").agg(F.sum("b").alias("b"), F.sum("m").alias("m"))
     )
-    run_to_completion(per_spelling.writeStream.outputMode("update").foreachBatch(upsert_batches(results)),
+    run_to_completion(per_spelling.writeStream.outputMode("update").foreachBatch(upsert_batches(results, ["location"])),
                       checkpoint)
     state = current_rows(spark, results, ["location"], "location string, b double, m double")
     return (state.join(alias_lookup(t.site_aliases), "location")
@@ -70,7 +70,7 @@ def streaming_latest_usage(spark: SparkSession, folder: str, output_dir: str | N
     best = F.max(F.struct(period.isNull().alias("p_null"), period.alias("period"), "received_at", "workbook",
                           "circulation", "program_attendance", "visitation")).alias("best")
     latest = usage.groupBy("location").agg(best)
-    run_to_completion(latest.writeStream.outputMode("update").foreachBatch(upsert_batches(results)),
+    run_to_completion(latest.writeStream.outputMode("update").foreachBatch(upsert_batches(results, ["location"])),
                       checkpoint)
     state = current_rows(
         spark, results, ["location"],
@@ -113,7 +113,8 @@ def streaming_arrivals_by_month(spark: SparkSession, folder: str, output_dir: st
     month = F.make_timestamp_ntz(F.year("received_at"), F.month("received_at"), F.lit(1),
                                  F.lit(0), F.lit(0), F.lit(0))
     counts = logs.groupBy(month.alias("window_start"), "partner").agg(F.count(F.lit(1)).alias("n_rows"))
-    run_to_completion(counts.writeStream.outputMode("update").foreachBatch(upsert_batches(results)),
+    run_to_completion(counts.writeStream.outputMode("update").foreachBatch(
+        upsert_batches(results, ["window_start", "partner"])),
                       checkpoint)
     return current_rows(spark, results, ["window_start", "partner"],
                         "window_start timestamp_ntz, partner string, n_rows bigint")
@@ -177,15 +178,16 @@ def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str |
     per_spelling = _reductions(_site_fact_stream(spark, folder, max_files_per_trigger), "location")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{spellings}/batch_id={batch_id}")
-        changed = batch.select("location").join(lookup, "location").select("location_key").distinct()
-        rows(changed, current_rows(spark, spellings, ["location"], up_to_batch=batch_id)) \
-            .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        store_batch(batch, spellings, ["location"], batch_id)
+        arrived = spark.read.parquet(f"{spellings}/changes/batch_id={batch_id}")
+        changed = arrived.select("location").join(lookup, "location").select("location_key").distinct()
+        store_batch(rows(changed, current_rows(spark, spellings, ["location"], up_to_batch=batch_id)),
+                    store, ["location_key"], batch_id)
 
     def rows(changed: DataFrame, state: DataFrame) -> DataFrame:
         """Master rows of the changed sites from all their spellings' states."""
-        per_site = _reductions(
-            state.join(lookup, "location").join(changed, "location_key", "left_semi"), "location_key")
+        named = lookup.join(changed, "location_key", "left_semi")
+        per_site = _reductions(state.join(named, "location"), "location_key")
         distribution = per_site.where(F.col("has_d")).select(
             "location_key", F.coalesce("d_books", F.lit(0)).cast("bigint").alias("books_distributed"),
             F.when(F.size("d_cats") > 0, F.array_join(F.array_sort("d_cats"), "; "))
@@ -243,7 +245,7 @@ def _seed_master(registry: DataFrame, store: str) -> None:
     sites that never receive a fact still have their master row."""
     spark = registry.sparkSession
     try:
-        spark.read.parquet(f"{store}/batch_id=-1").limit(1).count()
+        spark.read.parquet(f"{store}/changes/batch_id=-1").limit(1).count()
         return
     except AnalysisException:
         pass
@@ -258,4 +260,4 @@ def _seed_master(registry: DataFrame, store: str) -> None:
         spark.createDataFrame([], "location_key string, books_read_total double, "
                                   "participants_met_minimum double"))
     rows.select(*[c for c in mst.MASTER_COLUMNS if c != "pct_of_ecosystem_books"]) \
-        .write.mode("overwrite").parquet(f"{store}/batch_id=-1")
+        .write.mode("overwrite").parquet(f"{store}/changes/batch_id=-1")

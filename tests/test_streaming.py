@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfspark.plans import build, jobs
 from shelfspark.sources.tables import read_table
 from shelfspark.streaming import jobs as streams
+from shelfspark.streaming import sinks
 
 TABLES = ("site_registry", "site_aliases", "dissemination", "enrollment", "library_usage", "reading_logs")
 
@@ -43,7 +44,8 @@ def _second_wave(arrivals):
         late.repartition(2).write.mode("append").parquet(f"{landing}/{name}.parquet")
 
 
-def test_streams_survive_restart(spark, arrivals, scratch):
+def test_streams_survive_restart(spark, arrivals, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "FULL_COPY_EVERY", 2)
     landing, full, _ = arrivals
     run = {
         "totals": lambda: streams.streaming_site_log_totals(spark, landing, scratch + "/t", 2),
@@ -105,3 +107,18 @@ def test_master_follows_edits_of_sites_and_aliases(spark, data_dir, scratch):
     got = streams.master_upsert_on_arrival(spark, folder, f"{scratch}/out")
     assert got.where("location_key = 'new_site'").first()["books_distributed"] > 0
     assert _same(got, build.build_site_master(spark, folder, f"{scratch}/batch"))
+
+
+def test_upserts_read_from_the_latest_full_copy(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "FULL_COPY_EVERY", 3)
+    path, expected = f"{scratch}/table", {}
+    assert sinks.current_rows(spark, path, ["k"], "k long, v long").isEmpty()
+    for batch in range(8):
+        for attempt in range(2 if batch in (2, 4) else 1):  # these two are run again
+            rows = [(batch % 4, 10 * batch + attempt), (None, batch)]
+            sinks.store_batch(spark.createDataFrame(rows, "k long, v long"), path, ["k"], batch)
+        expected |= dict(rows)
+        assert dict(map(tuple, sinks.current_rows(spark, path, ["k"]).collect())) == expected
+    files = sinks.current_rows(spark, path, ["k"]).inputFiles()
+    assert {f.split("/table/")[1].rsplit("/", 1)[0] for f in files} == {
+        "full/batch_id=5", "changes/batch_id=6", "changes/batch_id=7"}
