@@ -20,6 +20,7 @@ from shelfspark.operators import quality, unpivot
 from shelfspark.session import job_dir
 from shelfspark.sources.csv import read_csv, write_csv
 from shelfspark.sources.tables import SCHEMAS, TIDY_TABLES, SourceTables
+from shelfspark.sources.workbooks import read_workbooks, workbook_times
 
 # Columns of the stacked fact table, in order.
 COMBINED_COLUMNS = (
@@ -170,22 +171,18 @@ def convert_workbook_archive(spark: SparkSession, folder: str, output_dir: str |
     """Parse every raw workbook of the archive into the six tidy tables and
     their tagged union, write them all, and return the row count per table.
 
-    The grid is read once and cached for the six parsers; each parser is a
-    shuffle on (workbook, sheet) followed by windows and explodes.
+    Each of the six parsers scans only its own sheets; it is a shuffle on
+    (workbook, sheet) followed by windows and explodes.
     """
     t = SourceTables(spark, folder)
     out = job_dir(spark, "workbook_archive", folder, output_dir)
-    grid = t.sheet_grid.persist()
-    try:
-        tables = workbook_tidy_tables(grid, t.sheet_catalog, t.partner_code_array())
-        stored = {name: _write_parquet(df, f"{out}/{name}") for name, df in tables.items()}
-        stack = None
-        for name in TIDY_TABLES:
-            part = stored[name].withColumn("record_type", F.lit(RECORD_TYPES[name]))
-            stack = part if stack is None else stack.unionByName(part, allowMissingColumns=True)
-        stack.write.mode("overwrite").parquet(f"{out}/combined")
-    finally:
-        grid.unpersist()
+    tables = workbook_tidy_tables(t.sheet_grid, t.sheet_catalog, t.partner_code_array())
+    stored = {name: _write_parquet(df, f"{out}/{name}") for name, df in tables.items()}
+    stack = None
+    for name in TIDY_TABLES:
+        part = stored[name].withColumn("record_type", F.lit(RECORD_TYPES[name]))
+        stack = part if stack is None else stack.unionByName(part, allowMissingColumns=True)
+    stack.write.mode("overwrite").parquet(f"{out}/combined")
     counts = None
     for name in TIDY_TABLES:
         c = stored[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
@@ -193,23 +190,30 @@ def convert_workbook_archive(spark: SparkSession, folder: str, output_dir: str |
     return counts
 
 
-def workbooks_to_site_master(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def workbooks_to_site_master(spark: SparkSession, folder: str, output_dir: str | None = None,
+                             workbook_dir: str | None = None) -> DataFrame:
     """From raw workbooks to the site master: convert them to the six tidy
     tables, write these and their union as headed CSV, build the master from
     what was written, and write it with its export and the row counts.
 
-    Sheet rows have no arrival time unless the grid has a ``received_at``
-    column (files' modification times); ties then pass to the next criterion.
+    The workbooks are those of the ``sheet_grid`` table or, with ``workbook_dir``,
+    the spreadsheet files there, which arrived when they were last modified. Rows
+    of ``sheet_grid`` have no arrival time; ties pass to the next criterion.
     """
     t = SourceTables(spark, folder)
     out = job_dir(spark, "workbooks_to_site_master", folder, output_dir)
-    tables = workbook_tidy_tables(t.sheet_grid, t.sheet_catalog, t.partner_code_array())
+    grid, times = t.sheet_grid, None
+    if workbook_dir:
+        # Files are parsed once, for all tables.
+        grid, times = _write_parquet(read_workbooks(spark, workbook_dir), f"{out}/sheet_grid"), workbook_times(spark, workbook_dir)
+    tables = workbook_tidy_tables(grid, t.sheet_catalog, t.partner_code_array())
     for name, df in tables.items():
         if "location" in df.columns:
             df = df.withColumn("location", strip_ws("location"))
         extra = [c for c in df.columns if c == "enrollment_text"]
         columns = [f.name for f in spark.createDataFrame([], SCHEMAS[name]).schema]
-        df = df.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+        df = (df.withColumn("received_at", F.lit(None).cast("timestamp_ntz")) if times is None
+              else df.join(times, "workbook", "left"))
         write_csv(df.select(*columns, *extra), f"{out}/{name}.csv")
     # A header names more columns than the schema where the raw text is kept.
     written = {name: read_csv(spark, f"{out}/{name}.csv", SCHEMAS[name] + (

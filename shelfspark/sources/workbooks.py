@@ -27,6 +27,7 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 GRID_SCHEMA = "workbook string, sheet string, row_idx int, cells array<string>"
 
@@ -146,6 +147,11 @@ def _parse_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 yield pd.DataFrame(out, columns=["workbook", "sheet", "row_idx", "cells"])
 
 
+def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(folder))
+
+
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Every sheet row of every workbook file in ``folder`` as a grid row.
 
@@ -153,6 +159,12 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     only pandas, not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    return files.mapInPandas(_parse_partitions, GRID_SCHEMA)
+    return _files(spark, folder, pattern).select("path", "content").mapInPandas(_parse_partitions, GRID_SCHEMA)
+
+
+def workbook_times(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """When each workbook file of ``folder`` was last modified, one row per
+    ``workbook`` name. The files are listed, not opened."""
+    name = F.element_at(F.split("path", "/"), -1).alias("workbook")
+    return _files(spark, folder, pattern).groupBy(name).agg(
+        F.max("modificationTime").cast("timestamp_ntz").alias("received_at"))

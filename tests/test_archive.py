@@ -1,5 +1,8 @@
 """From raw workbooks to the stored master, and lookups of stored tables."""
 
+import os
+import zipfile
+
 from pyspark.sql import functions as F
 
 from shelfspark.operators.aliases import alias_lookup, resolve_locations
@@ -25,6 +28,54 @@ def test_workbooks_reach_the_master(spark, data_dir, scratch):
     assert got.count() > 0 and got.where("n <> books_distributed").isEmpty()
 
 
+def _workbook(path, sheets, modified):
+    """A made-up spreadsheet file with text cells."""
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as zf:
+        names, targets = "", ""
+        for i, (name, rows) in enumerate(sheets.items(), 1):
+            names += f'<sheet name="{name}" sheetId="{i}" r:id="r{i}"/>'
+            targets += f'<Relationship Id="r{i}" Type="{rel}/worksheet" Target="worksheets/s{i}.xml"/>'
+            cells = "".join(
+                f'<row r="{r}">' + "".join(f'<c r="{col}{r}" t="inlineStr"><is><t>{v}</t></is></c>'
+                                           for col, v in zip("ABC", row, strict=False) if v) + "</row>"
+                for r, row in enumerate(rows, 1))
+            zf.writestr(f"xl/worksheets/s{i}.xml", f"<worksheet {ns}><sheetData>{cells}</sheetData></worksheet>")
+        zf.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel}"><sheets>{names}</sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    f"{targets}</Relationships>")
+    os.utime(path, (modified, modified))
+
+
+def test_workbook_files_reach_the_master_with_their_times(spark, data_dir, scratch):
+    """The same school year in two files: the one modified later counts."""
+    src, files = str(data_dir / "sf0.001"), f"{scratch}/files"
+    os.makedirs(files)
+    alias = alias_lookup(read_table(spark, src, "site_aliases")).join(
+        read_table(spark, src, "site_registry").select("location_key"), "location_key").where("location not rlike '[&<>]'").first()
+    for name, count, modified in (("a.xlsx", "354 (est)", 1_700_000_000), ("b.xlsx", "20", 1_600_000_000)):
+        _workbook(f"{files}/{name}", {
+            "Enrollment Counts": [["Enrollment Size"], [None, alias.location], ["Year", "count", "notes"],
+                                  ["2021-2022", count, None], ["Total"]],
+            "Dissemination Counts": [["Fairs"], [alias.location, "7"]]}, modified)
+    master = build.workbooks_to_site_master(spark, src, f"{scratch}/out", files)
+    site = master.where(F.col("location_key") == alias.location_key).first()
+    assert (site.children_served, site.enrollment_period, site.books_distributed) == (354, "2021-22", 14)
+    assert master.where("books_distributed is not null").count() == 1
+    stored = SourceTables(spark, f"{scratch}/out", form="csv").dissemination
+    assert {str(r.received_at) for r in stored.collect()} == {"2023-11-14 22:13:20", "2020-09-13 12:26:40"}
+
+
+def test_archive_conversion_counts_what_it_wrote(spark, data_dir, scratch):
+    src = str(data_dir / "odd")
+    counts = {r.table_name: r.n_rows for r in build.convert_workbook_archive(spark, src, scratch).collect()}
+    assert len(counts) == 6 and all(counts.values())
+    combined = spark.read.parquet(f"{scratch}/combined").groupBy("record_type").count().collect()
+    assert sorted(r["count"] for r in combined) == sorted(counts.values())
+
+
 def test_stored_master_is_served_as_written(spark, data_dir, scratch):
     src = str(data_dir / "odd")
     spark.conf.set("spark.shelfspark.outputDir", scratch)
