@@ -8,6 +8,7 @@ folder holds further tables that a stage needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.llm.contamination import find_leaks
 from shelfspark.llm.languages import UNDETERMINED, held_out, identify, train
@@ -22,6 +23,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Drop documents whose language can't be told: those without any letter."""
     small_batches(spark)
     model = train(docs.where(~held_out()))
+    if model is None:  # no labels to learn from: any text with a letter may be in some language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs, model, keep=docs.columns).where(f"lang_pred <> '{UNDETERMINED}'").drop("lang_pred", "score")
 
 

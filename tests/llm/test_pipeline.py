@@ -19,3 +19,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept == [[1, 2, 4, 5], [1, 4, 5], [1, 5], [1, 5]]
     assert "ann@" not in docs.where("doc_id = 5").first().text
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 5}
+
+
+def test_texts_without_language_labels_are_kept(spark):
+    rows = [(1, "some plain words", None), (2, "été 7", None), (3, "12 34 %", None), (4, None, None), (5, "中文", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {1, 2, 5}
