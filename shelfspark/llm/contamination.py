@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.shingles import ALPHANUMERIC, MinHash, mix, shingle_hashes, shingle_sets, word_hashes
+from shelfspark.llm.shingles import ALPHANUMERIC, MinHash, mix, plain_words, shingle_hashes, shingle_sets, word_hashes
 from shelfspark.llm.tables import KeyFilter, by_size, stored
 
 HASHES = 64
@@ -39,7 +39,7 @@ def _keys(minima: np.ndarray, size: int) -> np.ndarray:
 def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     minhash = MinHash(HASHES)
     for batch in batches:
-        texts = batch.column(1).to_pylist()
+        texts = [plain_words(text.as_py()) for text in batch.column(1)]
         words = np.diff(word_hashes(texts, ALPHANUMERIC)[1])
         values, begins = shingle_sets(texts, ALPHANUMERIC)
         minima, sizes = minhash(values, begins), np.diff(begins)
@@ -71,8 +71,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75, id_col:
     ``n_shingles`` of the item and ``containment``, the share of them that one
     passage of the document has (``percent`` or more).
 
-    Words are runs of letters and digits, so changed punctuation or case hides
-    nothing. An item of fewer than five words is in too many innocent texts to
+    Words are runs of letters and digits of any script, or single characters where
+    a script has no spaces, so changed punctuation or case hides nothing. An item of fewer than five words is in too many innocent texts to
     tell a leak and is never found, nor is one with null text. Documents without
     text or id, or without leaks, give no row; repeated rows and ids give one.
     """
@@ -88,7 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75, id_col:
         minhash = MinHash(HASHES)
         for batch in by_size(batches, 1):
             found = []
-            runs, begins = shingle_hashes(*word_hashes(batch.column(1).to_pylist(), ALPHANUMERIC))
+            runs, begins = shingle_hashes(*word_hashes([plain_words(text.as_py()) for text in batch.column(1)], ALPHANUMERIC))
             for size in sizes if len(runs) else ():
                 starts, text, follows = _passages(runs, begins, size)
                 ends = np.minimum(starts + 2 * size, begins[text + 1])

@@ -8,8 +8,10 @@ word ends into several, so scratch memory doesn't depend on text length.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from unicodedata import normalize
 
 import numpy as np
+import regex
 
 SHINGLE_WORDS = 5
 _SLAB = 1 << 19
@@ -35,10 +37,28 @@ _POWERS: dict[str, np.ndarray] = {}
 
 #: Bytes that belong to words when only white space parts them.
 NOT_SPACE = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
-#: Bytes that belong to words of letters and digits; all non-ASCII counts as letters.
+#: Bytes that belong to words of letters and digits in texts that went through ``plain_words``.
 ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
+# Scripts that are written without spaces between words.
+_UNSPACED = "".join(rf"\p{{{name}}}" for name in (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese").split())
+_INVISIBLE = regex.compile(r"[^\P{Cf}\x00-\x7F]+")
+_BETWEEN = regex.compile(r"[^\p{L}\p{M}\p{N}\x00-\x7F]+")
+_SINGLE = regex.compile(rf"([{_UNSPACED}]\p{{M}}*+)")
+
+
+def plain_words(text: str | None) -> str:
+    """The text with case and compatible forms folded, and with spaces for all
+    non-ASCII characters but letters, marks and digits. In scripts without spaces
+    each character becomes a word."""
+    if not text or text.isascii():
+        return text or ""
+    text = normalize("NFKC", normalize("NFKC", text).casefold())
+    return _SINGLE.sub(r" \1 ", _BETWEEN.sub(" ", _INVISIBLE.sub("", text)))
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     if len(_POWERS.get("up", ())) < n:

@@ -42,3 +42,12 @@ def test_odd_tables(table):
                  "doc_id long, text string, item_id int")
     assert [(r.doc_id, r.item_id, r.containment) for r in find_leaks(docs, items).collect()] == [(5, 1, 1.0)]
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_items_of_any_script_and_punctuation(table):
+    items = table([(1, "这条河流经过哪一座古老的城市"), (2, "แม่น้ำสายใดไหลผ่านเมืองเก่า"), (3, "Don't say 'ÉTÉ' - it's the café's word"), (4, "一二三四")],
+                  "item_id long, text string")
+    docs = table([(1, "他问：这条河流，经过哪一座古老的城市？没有人知道。一二三四"), (2, "ถามว่าแม่น้ำสายใดไหลผ่านเมืองเก่าครับ"),
+                  (3, "So: “don’t\u00a0say ‘été’—it’s the cafe\u0301’s word”…"), (4, "这是另外一篇没有关系的文章，说的是别的事情")],
+                 "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in find_leaks(docs, items).collect()) == [(i, i, 1.0) for i in (1, 2, 3)]
