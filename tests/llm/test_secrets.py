@@ -1,9 +1,12 @@
 """All credentials here are made up for the tests."""
 import base64
+import bz2
 import gzip
+import json
+import random
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 from shelfspark.llm.secrets import find_secrets, secrets_of
 
@@ -52,3 +55,31 @@ def test_table_with_odd_rows(table):
     got = find_secrets(table(rows, "doc_id long, text string, spans long")).collect()
     assert sorted(len(r.spans) for r in got) == [0, 0, 0, 1, 1]
     assert find_secrets(table([], "doc_id long, text string")).count() == 0
+
+
+def test_layers_with_bytes_that_are_no_text():
+    for data in (b"\xff password=hunter22 \xfe", b"\x00\x01password=hunter22", "\ufeffpassword=hunter22".encode(), b"\x1b[31m password=hunter22",
+                 "see password=hunter22".encode("utf-16")):
+        for hidden in (base64.b64encode(data), base64.b64encode(gzip.compress(data)), base64.b64encode(data + bz2.compress(b"api_key=abcdef1"))):
+            text = f"before {hidden.decode()} after"
+            assert ("assign", 7, 7 + len(hidden)) in spans(text), data
+
+
+def test_wrapped_base64_is_joined():
+    rng = random.Random(3)
+    noise = " ".join(str(rng.random()) for _ in range(40))
+    for packed in (False, True):
+        data = f"{noise} password=hunter22 {noise}".encode()
+        lines = base64.encodebytes(gzip.compress(data) if packed else data).decode()
+        for text in (f"before:\n{lines}\nafter it", f"an_identifier_here\n{lines}", json.dumps(lines), lines.replace("\n", "\r\n  ")):
+            assert [s[0] for s in spans(text)] == ["assign"]
+    # The secret lies across the end of the first line of 76 characters.
+    lines = base64.encodebytes(b"." * 45 + b" password=hunter22 " + b"." * 60).decode()
+    assert spans(lines) == [("assign", 0, lines.index("\n", 77))]
+
+
+def test_packed_data_behind_escapes():
+    for seed in range(30):
+        data = zlib.compress(f"{random.Random(seed).random()} password=hunter22".encode())
+        for hidden in (quote(data), quote_plus(data), repr(data)[2:-1], "".join(f"\\x{b:02x}" for b in data), json.dumps(data.decode("latin-1"))[1:-1]):
+            assert [s[0] for s in spans(f"before '{hidden}' after")] == ["assign"], hidden
