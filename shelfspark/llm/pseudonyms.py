@@ -92,9 +92,14 @@ def _phone(text: str, key: bytes) -> str | None:
     digits = _bare(text)
     if not 8 <= len(digits) <= 15:
         return None
-    # The country code stays, so a number is linked with its national form.
-    code = len(re.match(r"\+?([0-9]*)", text)[1]) if text[0] == "+" else 0
-    code = code if code <= 3 else 0
+    # The country code and the zero before an area stay, so a number is linked with its national form.
+    prefix = re.match(r"(\+|00|)([0-9]*)", text)
+    code = len(prefix[2]) if prefix[1] and len(prefix[2]) <= 3 else 0
+    code += 2 * (prefix[1] == "00") + ("(0)" in text)
+    if digits[0] == "0" and not prefix[1]:
+        if not 9 <= len(digits) <= 11:
+            return None
+        code = 1
     low = digits[code] in "01"
     return _characters(text, lambda new: (new[code] in "01") == low, key, fixed=code)
 
@@ -133,11 +138,12 @@ KINDS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
     ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)", _account),
     ("ip", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])", _internet),
     ("date", r"(?<![\w./-])(?:[0-9]{4}(?P<y>[-/.])[0-9]{1,2}(?P=y)[0-9]{1,2}"
-             r"|[0-9]{1,2}(?P<d>[-/.])[0-9]{1,2}(?P=d)[0-9]{4})(?![\w/-]|\.[0-9])", _date),
+             r"|[0-9]{1,2}(?P<d>[-/.])[0-9]{1,2}(?P=d)[0-9]{4})(?!(?!T[0-9]{2}|Z\b)[\w/-]|\.[0-9])", _date),
     ("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _social),
     ("card", r"(?<![\w+-])(?:[0-9]{13,19}|[0-9]{4}(?P<c>[\x20-])[0-9]{4}(?P=c)[0-9]{4}(?P=c)[0-9]{1,7}"
              r"|[0-9]{4}(?P<a>[\x20-])[0-9]{6}(?P=a)[0-9]{5})(?![\w-])", _card),
-    ("phone", r"(?<![\w+.-])(?:\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)[\x20.-]?)?[0-9]{2,5}(?:[\x20.-]?[0-9]{2,5}){1,4}"
+    ("phone", r"(?<![\w+.-])(?:(?:\+|00)[1-9][0-9]{0,2}[\x20.-]?(?:\([0-9]{1,4}\)[\x20.-]?)?[0-9]{1,5}(?:[\x20.-]?[0-9]{2,5}){1,4}"
+              r"|(?![0-9]{5}-[0-9]{4}\b)0[1-9][0-9]{0,3}(?:[\x20./-]?[0-9]{2,8}){1,4}|\(0[1-9][0-9]{0,3}\)\x20?[0-9]{2,8}(?:[\x20-]?[0-9]{2,8}){0,3}"
               r"|\([0-9]{3}\)\x20?[0-9]{3}[-.\x20][0-9]{4}|[0-9]{3}(?P<p>[-.\x20])[0-9]{3}(?P=p)[0-9]{4})(?!\w|-[0-9])",
      _phone),
 )
@@ -158,8 +164,11 @@ def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, dict[str, i
         start = match.start()
         after = start + 1
         for name, pattern, make in _EACH:
-            value = pattern.match(text, start)
-            if value and (new := make(value[0], key)) is not None:
+            value, new = pattern.match(text, start), None
+            while value and (new := make(value[0], key)) is None:
+                # The longest match may have taken in a word or number that follows.
+                value = pattern.match(text, start, start + max(0, value[0].rfind(" ")))
+            if value:
                 parts += [text[at:start], new]
                 at = after = value.end()
                 counts[name] = counts.get(name, 0) + 1

@@ -38,3 +38,16 @@ def test_rows_and_columns_are_kept(table):
     assert len(out) == 4 and sorted(r.n_replaced for r in out) == [0, 0, 1, 1]
     assert len({r.text for r in out if r.doc_id == 1}) == 1
     assert pseudonymise(table([], "text string"), KEY).count() == 0
+
+
+def test_common_written_forms_are_replaced():
+    for text, kept in (("+33 6 12 34 56 78", "+33 "), ("06 12 34 56 78", "0"), ("0033 6 12 34 56 78", "0033 "), ("+33 (0)6 12 34 56 78", "+33 (0)"),
+                       ("020 7946 0958", "0"), ("(020) 7946 0958", "(0"), ("0612345678", "0"), ("1980-05-06T00:00", ""),
+                       ("AT61 1904 3002 3457 3201 EUR", "AT")):
+        new, counts = pseudonymised(f"see {text}, please", KEY)
+        assert sum(counts.values()) == 1 and new.startswith(f"see {kept}") and text not in new, text
+        assert re.sub("[0-9]", "9", new)[:8] == re.sub("[0-9]", "9", f"see {text}")[:8]
+    assert pseudonymised("AT61 1904 3002 3457 3201 EUR", KEY)[0].endswith(" EUR")
+    assert pseudonymised("1980-05-06T00:00", KEY)[0].endswith("T00:00")
+    national, abroad = (pseudonymised(t, KEY)[0] for t in ("06 12 34 56 78", "+33 6 12 34 56 78"))
+    assert national[1:] == abroad[4:]
