@@ -18,8 +18,10 @@ from html import unescape
 from itertools import product
 from math import exp
 
-#: Elements whose inside is no text of the page.
-HIDDEN = "script style template noscript svg math iframe object canvas textarea select button title".split()
+#: Elements whose inside is no text of the page; without an end tag they run to the page's end.
+HIDDEN = "script style template noscript iframe textarea title".split()
+#: Elements whose inside is no text of the page either, but only up to an end tag of their own.
+BOXES = "svg math object canvas select button".split()
 #: Elements that begin a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer"
@@ -32,12 +34,18 @@ _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "
 _TELLING = frozenset("article aside dialog footer form header main nav search".split())
 _STOPS = frozenset("ul ol dl menu table body div article section".split())
 
+_ATTRIBUTES = r"""(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{'|'.join(HIDDEN)})\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*){_ATTRIBUTES}"
     r"|</?[a-z][^>]*>", re.DOTALL | re.IGNORECASE)
+# Drawings may hold self-closed titles and styles, so only those with an end tag are passed over.
+_BOX = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])[^>]*+(?<!/)>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>{'|'.join(BOXES)})(?=[\s/>]){_ATTRIBUTES}", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _LABEL = re.compile(r"""\bdata-main\s*=\s*"?([01])""")
 _UNSEEN = re.compile(r"""\shidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
@@ -55,6 +63,22 @@ class Page:
     runs: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _boxes(source: str) -> dict[int, int]:
+    """Start and end of each element of ``BOXES`` that has an end tag. An end tag
+    belongs to the nearest open element of its name."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = defaultdict(list)
+    for markup in _BOX.finditer(source):
+        if not (tag := (markup["tag"] or "").lower()):
+            continue
+        if markup["end"]:
+            if begun[tag]:
+                ends[begun[tag].pop()] = markup.end()
+        elif tag not in ("svg", "math") or not markup["attributes"].endswith("/"):
+            begun[tag].append(markup.start())
+    return ends
+
+
 def parse(html: str | None) -> Page:
     """The page's tree. A missing end tag ends with its parent; ``data-main``
     attributes of labelled pages hold for all inside an element."""
@@ -62,6 +86,7 @@ def parse(html: str | None) -> Page:
     tags, path, at, run, in_link = ["page"], [0], 0, [], 0
     letters, linked = defaultdict(int), defaultdict(int)
     source = html or ""
+    boxes = _boxes(source)
 
     def end_run() -> None:
         text = " ".join(unescape("".join(run)).split())
@@ -75,10 +100,10 @@ def parse(html: str | None) -> Page:
         letters[path[-1]] += size
         linked[path[-1]] += size if in_link else 0
 
-    for markup in _MARKUP.finditer(source):
+    while markup := _MARKUP.search(source, at):
         if markup.start() > at:
             say(source[at : markup.start()])
-        at = markup.end()
+        at = boxes.get(markup.start(), markup.end())
         tag = (markup["tag"] or "").lower()
         if tag == "a":
             in_link = not markup["end"]

@@ -43,3 +43,13 @@ def test_marginals_are_exact():
         yes = [s + y * exp(weight) for s, y in zip(yes, labels, strict=True)]
     chance, _ = model.marginals(page)
     assert all(abs(c - s / total) < 1e-9 for c, s in zip(chance, yes, strict=True))
+
+
+def test_icons_and_open_elements_hide_only_themselves():
+    def text(html):
+        return " ".join(run for _, run in parse(html).runs)
+
+    for icon in ('<svg class="i"/>', "<math />", "<button>", "<object data=x>", "<canvas>", "<button-bar>", "<svg><title/><svg>no</svg>no</svg>",
+                 "<SVG><style/><path/></SVG>", "<script>'<button>'</script>"):
+        assert text(f"<p>one {icon}two<p>three <button>no</button><svg>no</svg> <canvas>no</canvas>four") == "one two three four"
+    assert text("<p>one<script>var a = 1;<p>no") == "one"
