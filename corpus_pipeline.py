@@ -16,7 +16,10 @@ from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.packing import pack_documents
 from shelfspark.llm.pseudonyms import pseudonymise
 from shelfspark.llm.queries import pseudonym_key
-from shelfspark.llm.tables import corpus_table, small_batches, stored, without
+from shelfspark.llm.tables import corpus_table, numbered, small_batches, stored, without
+
+#: Key of a single row while a stage works: ids may be missing or repeated.
+ROW = "_row"
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,13 +32,19 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keep the document with the smallest id of each group of near copies, and one
+    row of it."""
+    rows = numbered(docs, ROW)
+    groups = stored(near_duplicates(rows, id_col=ROW).where("n_shingles > 0").select(ROW, "component_id"))
+    firsts = (groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id")
+              .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first")).select(f"first.{ROW}"))
+    return without(rows, groups.join(firsts, ROW, "left_anti"), ROW).drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    return without(docs, find_leaks(docs, corpus_table(spark, f"{folder}/benchmark.parquet")))
+    rows = numbered(docs, ROW)
+    return without(rows, find_leaks(rows, corpus_table(spark, f"{folder}/benchmark.parquet"), id_col=ROW), ROW).drop(ROW)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The rows with a key of their own in column ``name``. They are written once,
+    compressed, to a new folder in the shared checkpoint folder: numbers made anew
+    on each reading could differ. Low bits differ between partitions too, as
+    ``KeyFilter`` needs."""
+    folder = f"{checkpoint_root(docs.sparkSession)}/numbered-{uuid4().hex}"
+    spread = (F.spark_partition_id().cast("long") * 0x9E3779B1).bitwiseAND(F.lit((1 << 33) - 1))
+    docs.withColumn(name, F.monotonically_increasing_id().bitwiseXOR(spread)).write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def small_batches(spark: SparkSession) -> None:
     """Spark sends rows to Python by the ten thousand, which is a lot of memory
     for long texts. Where the session still has that setting, lower it."""

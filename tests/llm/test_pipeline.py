@@ -25,3 +25,16 @@ def test_texts_without_language_labels_are_kept(spark):
     rows = [(1, "some plain words", None), (2, "été 7", None), (3, "12 34 %", None), (4, None, None), (5, "中文", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {1, 2, 5}
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_alone(spark, tmp_path):
+    item = "which of these seven rivers runs through the old town of the story"
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("one", "two", "three")]
+    rows = [(7, texts[0]), (7, texts[0]), (3, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[2]), (None, f"so {item}"), (8, f"now {item}"),
+            (8, "a clean text of its own"), (9, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    kept = [tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()]
+    want = [(3, texts[0]), (7, texts[1]), (None, texts[2]), (8, "a clean text of its own"), (9, None), (9, None)]
+    assert sorted(kept, key=str) == sorted(want, key=str)
