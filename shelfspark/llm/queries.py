@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.contamination import find_leaks
+from shelfspark.llm.exact_duplicates import exact_duplicates
 from shelfspark.llm.languages import held_out, identify, train
 from shelfspark.llm.licenses import scan_licenses
 from shelfspark.llm.main_text import extract_main_text
@@ -103,3 +104,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = train(docs.where(~held_out()))
     return identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts and whether it is the one to keep."""
+    return exact_duplicates(_table(spark, folder, "documents"))

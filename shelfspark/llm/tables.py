@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import numpy as np
@@ -44,6 +45,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared checkpoint folder, removed at the end. For data as
+    large as the texts, which Parquet keeps smaller than a checkpoint does."""
+    folder = f"{checkpoint_root(spark)}/scratch-{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def spilled(df: DataFrame, folder: str) -> DataFrame:
+    """The rows written as compressed Parquet to a new folder, and read from there."""
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """The rows with a key of their own in column ``name``. They are written once,
     compressed, to a new folder in the shared checkpoint folder: numbers made anew
