@@ -14,6 +14,7 @@ from shelfspark.llm.exact_duplicates import exact_duplicates
 from shelfspark.llm.languages import held_out, identify, train
 from shelfspark.llm.licenses import scan_licenses
 from shelfspark.llm.main_text import extract_main_text
+from shelfspark.llm.manifest import dataset_manifest, row_digest
 from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.nearest import integer_vectors, top_k
 from shelfspark.llm.packing import pack_documents
@@ -109,3 +110,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of equal texts and whether it is the one to keep."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, and what it says about a copy in which
+    about every fifth document has lost its capital letters."""
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return dataset_manifest(_table(spark, folder, "documents"), F.when(altered, row_digest(
+        F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), lowered)))
