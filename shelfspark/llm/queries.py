@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.alignment import align_tokenizers
 from shelfspark.llm.contamination import find_leaks
 from shelfspark.llm.exact_duplicates import exact_duplicates
 from shelfspark.llm.languages import held_out, identify, train
@@ -119,3 +120,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     return dataset_manifest(_table(spark, folder, "documents"), F.when(altered, row_digest(
         F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), lowered)))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie beside each other in every document."""
+    return align_tokenizers(_table(spark, folder, "documents"))

@@ -21,7 +21,7 @@ _PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xAC\xAE-ɏ]+")
 _KEPT_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The character that stands for each byte: itself if it is printable, else
     the next free one from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -37,7 +37,7 @@ class _Parts(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
         self.pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= _MOST_PARTS:
