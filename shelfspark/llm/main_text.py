@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.labelled_pages import labelled_pages
+from shelfspark.llm.labelled_pages import NAMES, labelled_pages
 from shelfspark.llm.page_tree import TreeModel, learn
 from shelfspark.llm.tables import by_size
 
 
+@cache
+def page_model() -> TreeModel:
+    """The model learned from the library's labelled pages, once per process."""
+    return learn(labelled_pages(), NAMES)
+
+
 def extract_main_text(pages: DataFrame, model: TreeModel | None = None, id_col: str = "page_id", url_col: str = "url",
                       html_col: str = "html") -> DataFrame:
     """One row per input row: id, url, ``text`` and ``n_chars`` (its code points).
@@ -23,7 +30,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel | None = None, id_col:
     by a line feed. Null or empty pages and pages without an article give empty
     text. Repeated rows come back repeated; other columns are ignored.
     """
-    model = model or learn(labelled_pages())
+    model = model or page_model()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 2):

@@ -1,8 +1,8 @@
 """Block structure of HTML pages and a tree-structured model over it.
 
 A page becomes a tree of its block elements. Each element is content or not;
-what it looks like (tag, class words, links) and what its parent is both have a
-say. Sum-product messages, first from the leaves up and then from the root down,
+what it looks like (tag, class words, text, links) and what its parent is both have
+a say. Sum-product messages, first from the leaves up and then from the root down,
 give each element's exact chance to be content. The weights are learned from
 labelled pages by following the gradient of their likelihood, which the same
 messages give.
@@ -11,7 +11,7 @@ messages give.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
@@ -33,25 +33,62 @@ _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "
 #: Elements whose name alone tells what they are for; others without a class follow their parent more closely.
 _TELLING = frozenset("article aside dialog footer form header main nav search".split())
 _STOPS = frozenset("ul ol dl menu table body div article section".split())
+#: Elements that mean something else inside an article than beside it.
+_EITHER = frozenset("header footer aside section nav".split())
+_SENTENCE_END = re.compile(r"[.!?…](?=[\s\"')»”]|\Z)|[。！？]")
 
-_ATTRIBUTES = r"""(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-_MARKUP = re.compile(
+_CAREFUL = r"""(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+_PLAIN = r"(?P<attributes>[^>]*+)>"
+
+
+def _patterns(markup: str) -> tuple[re.Pattern, re.Pattern]:
+    """The pattern with attributes whose quotes may hold a >, and the one without.
+    The first also finds, as ``broken``, tags after which quotes don't close."""
+    return tuple(re.compile(markup + attributes + rest, re.DOTALL | re.IGNORECASE)
+                 for attributes, rest in ((_CAREFUL, "|(?P<broken></?[a-z][^>]*+>)"), (_PLAIN, "|(?P<broken>(?!))")))
+
+
+_MARKUP = _patterns(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<[!?][^>]*>"
-    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*){_ATTRIBUTES}"
-    r"|</?[a-z][^>]*>", re.DOTALL | re.IGNORECASE)
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)")
 # Drawings may hold self-closed titles and styles, so only those with an end tag are passed over.
-_BOX = re.compile(
+_BOX = _patterns(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])[^>]*+(?<!/)>.*?(?:</(?P=hidden)\s*>|\Z)"
-    rf"|<(?P<end>/?)(?P<tag>{'|'.join(BOXES)})(?=[\s/>]){_ATTRIBUTES}", re.DOTALL | re.IGNORECASE)
+    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])[^<>]*+(?<!/)>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>{'|'.join(BOXES)})(?=[\s/>])")
+
+
+class _Scanner:
+    """Finds markup in time that grows with the page. Nothing behind the last > is
+    markup; once quotes don't close, they no longer count."""
+
+    def __init__(self, source: str, patterns: tuple[re.Pattern, re.Pattern]):
+        self.source, self.end = source, source.rfind(">") + 1
+        self.pattern, self.plain = patterns
+
+    def next(self, at: int) -> re.Match | None:
+        found = self.pattern.search(self.source, at, self.end)
+        if found and found["broken"]:
+            self.pattern = self.plain
+            found = self.pattern.search(self.source, found.start(), self.end)
+        if found and (found["hidden"] or self.source.startswith("<!--", found.start())):
+            found = self.pattern.match(self.source, found.start())  # these may go on behind the last >
+        return found
+
+
+# A tag that the page's end cuts off.
+_UNENDED = re.compile(r"<[a-z/!?]", re.IGNORECASE)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _LABEL = re.compile(r"""\bdata-main\s*=\s*"?([01])""")
 _UNSEEN = re.compile(r"""\shidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _LETTERS = re.compile(r"[a-z]+")
 
 
+UNKNOWN = -1
+
+
 @dataclass
 class Page:
     """Block elements in page order, and runs of text with their element."""
@@ -68,7 +105,9 @@ def _boxes(source: str) -> dict[int, int]:
     belongs to the nearest open element of its name."""
     ends: dict[int, int] = {}
     begun: dict[str, list[int]] = defaultdict(list)
-    for markup in _BOX.finditer(source):
+    scanner, at = _Scanner(source, _BOX), 0
+    while markup := scanner.next(at):
+        at = markup.end()
         if not (tag := (markup["tag"] or "").lower()):
             continue
         if markup["end"]:
@@ -79,77 +118,144 @@ def _boxes(source: str) -> dict[int, int]:
     return ends
 
 
-def parse(html: str | None) -> Page:
+class _Open:
+    """Names and numbers of the elements that are open, and how many of each name."""
+
+    def __init__(self):
+        self.tags, self.path, self.count = ["page"], [0], Counter()
+
+    def add(self, tag: str, number: int) -> None:
+        self.tags.append(tag)
+        self.path.append(number)
+        self.count[tag] += 1
+
+    def cut(self, place: int) -> None:
+        """Close the elements from a place on."""
+        self.count.subtract(self.tags[place:])
+        del self.tags[place:], self.path[place:]
+
+    def close(self, tag: str) -> None:
+        if self.count[tag]:
+            place = len(self.tags) - 1
+            while self.tags[place] != tag:
+                place -= 1
+            self.cut(place)
+
+    def begin(self, tag: str) -> None:
+        """Close what a new element of this name ends."""
+        if self.tags[-1] == "p":
+            self.cut(len(self.tags) - 1)
+        closed = _CLOSES.get(tag, ())
+        if any(self.count[c] for c in closed):
+            place = len(self.tags) - 1
+            while place and self.tags[place] not in _STOPS:
+                if self.tags[place] in closed:
+                    self.cut(place)
+                place -= 1
+
+
+def parse(html: str | None, names: frozenset[str] | None = None) -> Page:
     """The page's tree. A missing end tag ends with its parent; ``data-main``
-    attributes of labelled pages hold for all inside an element."""
-    page = Page([-1], [["tag=page"]], [0], [1])
-    tags, path, at, run, in_link = ["page"], [0], 0, [], 0
-    letters, linked = defaultdict(int), defaultdict(int)
+    attributes of labelled pages hold for all inside an element. Of class words
+    only ``names`` count, if given: an element with others looks like one without."""
+    page = Page([-1], [["tag=page"]], [UNKNOWN], [1])
+    open_, at, run, in_link = _Open(), 0, [], False
+    texts: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     source = html or ""
-    boxes = _boxes(source)
+    boxes, scanner = _boxes(source), _Scanner(source, _MARKUP)
 
     def end_run() -> None:
         text = " ".join(unescape("".join(run)).split())
         if text:
-            page.runs.append((path[-1], text))
+            page.runs.append((open_.path[-1], text))
         run.clear()
 
     def say(text: str) -> None:
         run.append(text)
         size = len(text) - text.count(" ")
-        letters[path[-1]] += size
-        linked[path[-1]] += size if in_link else 0
+        own = texts[open_.path[-1]]
+        own[0] += size
+        own[1] += size if in_link else 0
+        own[2] += 0 if in_link else len(_SENTENCE_END.findall(text))
 
-    while markup := _MARKUP.search(source, at):
+    while markup := scanner.next(at):
         if markup.start() > at:
             say(source[at : markup.start()])
         at = boxes.get(markup.start(), markup.end())
         tag = (markup["tag"] or "").lower()
         if tag == "a":
             in_link = not markup["end"]
+            texts[open_.path[-1]][3] += in_link
         elif tag == "br":
             run.append(" ")
         elif tag in BLOCKS:
             end_run()
             if markup["end"]:
-                if tag in tags[1:]:
-                    while tags.pop() != tag:
-                        path.pop()
-                    path.pop()
-                in_link = 0
+                open_.close(tag)
+                in_link = False
                 continue
-            if tags[-1] == "p":
-                tags.pop()
-                path.pop()
-            for i in range(len(tags) - 1, 0, -1):
-                if tags[i] in _CLOSES.get(tag, ()):
-                    del tags[i:], path[i:]
-                elif tags[i] in _STOPS:
-                    break
-            attributes = markup["attributes"]
-            found, label = [f"tag={tag}"], page.labels[path[-1]]
+            open_.begin(tag)
+            parent, attributes = open_.path[-1], markup["attributes"]
+            found, label = [f"tag={tag}"], page.labels[parent]
+            if tag in _EITHER and (open_.count["article"] or open_.count["main"]):
+                found = [f"tag={tag} in article"]
             if attributes:
-                names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-                found += {f"name={word.removesuffix('s')}" for word in _LETTERS.findall(names)}
+                words = _LETTERS.findall(" ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
+                found += {f"name={word}" for word in (w.removesuffix("s") for w in words) if names is None or word in names}
                 if _UNSEEN.search(attributes):
                     found.append("unseen")
                 if own := _LABEL.search(attributes):
                     label = int(own[1])
-            if len(found) == 1 and tag not in _TELLING:
-                found += [f"in {look}" for look in page.features[path[-1]] if look.startswith(("tag=", "name="))]
-            page.parents.append(path[-1])
+            telling = int(tag in _TELLING or len(found) > 1)
+            if not telling:
+                found[0] = f"plain {tag}"
+                # The nearest element that says something counts through all that don't.
+                found += [look if look.startswith("in ") else f"in {look}" for look in page.features[parent]
+                          if look.startswith(("tag=", "name=", "plain ", "in tag=", "in name="))]
+            page.parents.append(parent)
             page.features.append(found)
             page.labels.append(label)
-            page.telling.append(int(tag in _TELLING or not found[-1].startswith("in ")))
+            page.telling.append(telling)
             if tag not in _VOID:
-                tags.append(tag)
-                path.append(len(page.parents) - 1)
-    if at < len(source):
-        say(source[at:])
+                open_.add(tag, len(page.parents) - 1)
+    say(_UNENDED.split(source[at:], maxsplit=1)[0])
     end_run()
-    for i, size in letters.items():
-        if size and 2 * linked[i] > size:
-            page.features[i].append("mostly links")
+    _describe(page, texts)
+    return page
+
+
+def _describe(page: Page, texts: dict[int, list[int]]) -> None:
+    """Add what each element's own text is like, whether it holds links and how much
+    of the page's sentences."""
+    held, linked, spoken = ([0] * len(page.parents) for _ in range(3))
+    for i, (size, links, sentences, count) in texts.items():
+        if size:
+            page.features[i].append(("mostly links" if count > 1 else "one link") if 2 * links > size else
+                                    f"{'long' if size > 100 else 'short' if size < 25 else 'some'} {'sentences' if sentences else 'words'}")
+        held[i], linked[i], spoken[i] = size, links, size - links if sentences else 0
+    for i in range(len(held) - 1, 0, -1):
+        for sums in (held, linked, spoken):
+            sums[page.parents[i]] += sums[i]
+    for i, size in enumerate(held):
+        if size:
+            page.features[i].append("holds links" if 2 * linked[i] > size else
+                                    f"holds {'most' if 2 * spoken[i] > spoken[0] else 'some' if 10 * spoken[i] > spoken[0] else 'little'}")
+
+
+def labelled_tree(html: str, names: frozenset[str] | None = None) -> Page:
+    """The tree of a labelled page. Text outside labelled elements is content, and
+    an element around labelled ones is what most of its text is."""
+    page = parse(html, names)
+    sizes, content = [0] * len(page.parents), [0] * len(page.parents)
+    for i, text in page.runs:
+        sizes[i] += len(text)
+        content[i] += len(text) if page.labels[i] else 0
+    for i in range(len(sizes) - 1, -1, -1):
+        if page.labels[i] == UNKNOWN:
+            page.labels[i] = int(2 * content[i] >= sizes[i])
+        if i:
+            sizes[page.parents[i]] += sizes[i]
+            content[page.parents[i]] += content[i]
     return page
 
 
@@ -160,6 +266,7 @@ class TreeModel:
 
     weights: dict[str, float]
     pairs: list[list[list[float]]]
+    names: frozenset[str] | None = None
 
     def marginals(self, page: Page) -> tuple[list[float], list[list[list[float]]]]:
         """Each element's chance to be content, and the expected number of
@@ -198,16 +305,17 @@ class TreeModel:
 
     def main_text(self, html: str | None) -> str:
         """Text of the elements that are more likely content than not."""
-        page = parse(html)
+        page = parse(html, self.names)
         chance, _ = self.marginals(page)
         return "\n".join(text for i, text in page.runs if chance[i] > 0.5)
 
 
-def learn(pages: Iterable[str], passes: int = 12, rate: float = 0.3, ridge: float = 0.002) -> TreeModel:
-    """Fit a model to pages whose ``data-main`` attributes say what is content."""
+def learn(pages: Iterable[str], names: frozenset[str] | None = None, passes: int = 12, rate: float = 0.8, ridge: float = 0.0002) -> TreeModel:
+    """Fit a model to pages whose ``data-main`` attributes say what is content.
+    ``names`` are the class words that it may go by, by default all."""
     model = TreeModel(defaultdict(float), [[[0.0, 0.0], [0.0, 0.0]] for _ in range(2)])
     seen: dict[str | tuple[int, int, int], float] = defaultdict(lambda: 1e-6)
-    trees = [parse(html) for html in pages]
+    trees = [labelled_tree(html, names) for html in pages]
     for _ in range(passes):
         for page in trees:
             chance, expected = model.marginals(page)
@@ -225,4 +333,4 @@ def learn(pages: Iterable[str], passes: int = 12, rate: float = 0.3, ridge: floa
                 g = -expected[t][a][b] - ridge * model.pairs[t][a][b]
                 seen[t, a, b] += g * g
                 model.pairs[t][a][b] += rate * g / seen[t, a, b] ** 0.5
-    return TreeModel(dict(model.weights), model.pairs)
+    return TreeModel(dict(model.weights), model.pairs, names)

@@ -1,6 +1,6 @@
-from shelfspark.llm.labelled_pages import labelled_pages
+from shelfspark.llm.labelled_pages import NAMES, labelled_pages
 from shelfspark.llm.main_text import extract_main_text
-from shelfspark.llm.page_tree import TreeModel, learn, parse
+from shelfspark.llm.page_tree import TreeModel, labelled_tree, learn, parse
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header class=site-header><h1>No</h1></header><nav><ul><li><a href="/a">no</a><li>no</ul></nav><div class="cookie-notice">no</div>
@@ -19,9 +19,9 @@ def test_article_is_told_from_the_rest(table):
 
 
 def test_unseen_labelled_pages():
-    model, right, pages = learn(labelled_pages()), 0, labelled_pages(200, seed=77)
+    model, right, pages = learn(labelled_pages(), NAMES), 0, labelled_pages(200, seed=77)
     for html in pages:
-        page = parse(html)
+        page = labelled_tree(html, NAMES)
         chance, _ = model.marginals(page)
         right += all((chance[i] > 0.5) == page.labels[i] for i, _ in page.runs)
     assert right >= 0.95 * len(pages)
