@@ -6,6 +6,8 @@ returns one result table with plain columns.
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return corpus_table(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
+_KEY_OF_THIS_PROCESS = token_bytes(32)
+
+
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The secret under ``spark.shelfspark.pseudonymKey``; without one, pseudonyms
-    are reproducible by anybody and so only fit for trials."""
-    return spark.conf.get(PSEUDONYM_KEY_CONF, "trial key").encode()
+    """The secret under ``spark.shelfspark.pseudonymKey``. Without one, a random key
+    that nobody knows and that ends with this process: equal values stay linked
+    within its results, but not with those of other runs."""
+    key = spark.conf.get(PSEUDONYM_KEY_CONF, None)
+    return key.encode() if key else _KEY_OF_THIS_PROCESS
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,14 +69,16 @@ class Layer:
     parent: Layer | None = None
     depth: int = 0
 
+    def __post_init__(self):
+        self.begins = [piece[0] for piece in self.pieces]
+
     def source(self, start: int, end: int) -> tuple[int, int]:
         """The span of the original text that holds characters start to end."""
         if self.parent is None:
             return start, end
-        begins = [p[0] for p in self.pieces]
-        here, there, _, plain = self.pieces[bisect_right(begins, start) - 1]
+        here, there, _, plain = self.pieces[bisect_right(self.begins, start) - 1]
         left = there + start - here if plain else there
-        here, there, until, plain = self.pieces[bisect_right(begins, end - 1) - 1]
+        here, there, until, plain = self.pieces[bisect_right(self.begins, end - 1) - 1]
         return self.parent.source(left, there + end - here if plain else until)
 
 

@@ -38,3 +38,15 @@ def test_rows_with_missing_or_repeated_ids_are_judged_alone(spark, tmp_path):
     kept = [tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()]
     want = [(3, texts[0]), (7, texts[1]), (None, texts[2]), (8, "a clean text of its own"), (9, None), (9, None)]
     assert sorted(kept, key=str) == sorted(want, key=str)
+
+
+def test_columns_of_any_name_stay(spark, tmp_path):
+    names = ["doc_id", "text", "lang", "score", "lang_pred", "row", "count", "component_id", "id", "n_replaced"]
+    rows = [(i, f"{chr(97 + i) * 5} text number {i} of its own", "en", *range(7)) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} long" for n in names[3:]))
+    spark.createDataFrame([(1, "nothing of it is in these short texts")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == names
+    assert sorted(tuple(r) for r in docs.collect()) == rows
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == len(rows)

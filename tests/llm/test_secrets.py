@@ -5,9 +5,12 @@ import gzip
 import json
 import random
 import re
+import time
 import zlib
 from urllib.parse import quote, quote_plus
 
+import pytest
+
 from shelfspark.llm.secrets import find_secrets, secrets_of
 
 LARGE = 1 << 20
@@ -83,3 +86,13 @@ def test_packed_data_behind_escapes():
         data = zlib.compress(f"{random.Random(seed).random()} password=hunter22".encode())
         for hidden in (quote(data), quote_plus(data), repr(data)[2:-1], "".join(f"\\x{b:02x}" for b in data), json.dumps(data.decode("latin-1"))[1:-1]):
             assert [s[0] for s in spans(f"before '{hidden}' after")] == ["assign"], hidden
+
+
+@pytest.mark.parametrize("piece", ["%41password=hunter22 ", "\\u0041 token=abcdef12 ", "%78%9c", "0a" * 12 + " ", "a" * 20 + "\n"])
+def test_time_grows_with_the_text(piece):
+    def seconds(size):
+        begin = time.perf_counter()
+        secrets_of(piece * (size // len(piece)), LARGE)
+        return time.perf_counter() - begin
+
+    assert seconds(800_000) < 20 * seconds(100_000) + 1
