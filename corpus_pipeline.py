@@ -18,8 +18,12 @@ from shelfspark.llm.pseudonyms import pseudonymise
 from shelfspark.llm.queries import pseudonym_key
 from shelfspark.llm.tables import corpus_table, numbered, small_batches, stored, without
 
-#: Key of a single row while a stage works: ids may be missing or repeated.
-ROW = "_row"
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,28 +32,33 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     model = train(docs.where(~held_out()))
     if model is None:  # no labels to learn from: any text with a letter may be in some language
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, model, keep=docs.columns).where(f"lang_pred <> '{UNDETERMINED}'").drop("lang_pred", "score")
+    rows = docs.select(F.struct("*").alias("row"), "text")  # whatever names its columns have
+    return identify(rows, model, keep=["row"]).where(f"lang_pred <> '{UNDETERMINED}'").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one
     row of it."""
-    rows = numbered(docs, ROW)
-    groups = stored(near_duplicates(rows, id_col=ROW).where("n_shingles > 0").select(ROW, "component_id"))
-    firsts = (groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id")
-              .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first")).select(f"first.{ROW}"))
-    return without(rows, groups.join(firsts, ROW, "left_anti"), ROW).drop(ROW)
+    row = free_name(docs, "row")  # a key of each single row: ids may be missing or repeated
+    rows = numbered(docs, row)
+    groups = stored(near_duplicates(rows, id_col=row).where("n_shingles > 0").select(F.col(row).alias("row"), "component_id"))
+    ids = rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    firsts = (groups.join(ids, "row").groupBy("component_id")
+              .agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("first")).select("first.row"))
+    return without(rows, groups.join(firsts, "row", "left_anti").select(F.col("row").alias(row)), row).drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    rows = numbered(docs, ROW)
-    return without(rows, find_leaks(rows, corpus_table(spark, f"{folder}/benchmark.parquet"), id_col=ROW), ROW).drop(ROW)
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    return without(rows, find_leaks(rows, corpus_table(spark, f"{folder}/benchmark.parquet"), id_col=row), row).drop(row)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put pseudonyms in the place of personal data."""
-    return pseudonymise(docs, pseudonym_key(spark), count_col="_replaced").drop("_replaced")
+    count = free_name(docs, "count")
+    return pseudonymise(docs, pseudonym_key(spark), count_col=count).drop(count)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
