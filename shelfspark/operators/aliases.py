@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.typos import close_spellings
+
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
     """One row per resolvable spelling: (location, location_key).
@@ -129,10 +131,10 @@ def fuzzy_alias_suggestions(registry: DataFrame, aliases: DataFrame, *facts: Dat
 
     Unmatched spellings (non-subtotal, over the given fact tables) are
     compared with every alias spelling and every ``<partner>: <name>`` of
-    the registry through their loose form (``spelling_key``). A loose form
-    naming one key gives a suggestion; one naming several keys is reported
-    with all its candidates counted but no single pick. Equal loose forms are
-    an equi-join, so no spelling is compared with every site.
+    the registry through their loose form (``spelling_key``). Equal loose forms
+    come first (``edits`` 0); a spelling without any is compared with those one or
+    two typing errors away (see ``typos``), of which the nearest count. One key
+    gives a suggestion; with several, all are counted but none is picked.
     """
     lookup = alias_lookup(aliases)
     unmatched = None
@@ -150,16 +152,21 @@ def fuzzy_alias_suggestions(registry: DataFrame, aliases: DataFrame, *facts: Dat
         aliases.select(spelling_key(F.col("location")).alias("loose"), "location_key")
         .unionByName(registry.select(
             spelling_key(F.concat_ws(": ", "partner", "location_name")).alias("loose"), "location_key"))
-        .where(F.col("loose") != "")
-        .groupBy("loose")
-        .agg(F.count_distinct("location_key").alias("n_candidates"),
-             F.min("location_key").alias("_first"))
+        .where(F.col("loose") != "").distinct()
     )
-    matched = unmatched.join(candidates, "loose")
+    equal = unmatched.join(candidates, "loose").select("location", "location_key", F.lit(0).alias("edits"))
+    others = unmatched.join(candidates, "loose", "left_anti")
+    near = (close_spellings(others, candidates, "loose").join(others, "loose")
+            .join(candidates.withColumnRenamed("loose", "near"), "near").select("location", "location_key", "edits"))
+    # The nearest candidates of each spelling: the least number of edits, then their keys.
+    best = (equal.unionByName(near).groupBy("location", "edits")
+            .agg(F.count_distinct("location_key").alias("n_candidates"), F.min("location_key").alias("_first"))
+            .groupBy("location").agg(F.min(F.struct("edits", "n_candidates", "_first")).alias("best")))
+    matched = unmatched.join(best.select("location", "best.*"), "location")
     names = registry.select("location_key", "location_name", "partner")
     return (matched.withColumn("location_key", F.when(F.col("n_candidates") == 1, F.col("_first")))
             .join(names, "location_key", "left")
-            .select("location", "location_key", "location_name", "partner", "n_candidates", "n_rows",
+            .select("location", "location_key", "location_name", "partner", "n_candidates", "edits", "n_rows",
                     "books_distributed"))
 
 
