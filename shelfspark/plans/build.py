@@ -17,9 +17,11 @@ from pyspark.sql.utils import AnalysisException
 from shelfspark.functions.text import first_number, strip_ws
 from shelfspark.operators import master as mst
 from shelfspark.operators import quality, unpivot
+from shelfspark.operators.aliases import alias_lookup
+from shelfspark.operators.site_states import fact_fields, merged_states, without_workbooks
 from shelfspark.session import job_dir
 from shelfspark.sources.csv import read_csv, write_csv
-from shelfspark.sources.tables import SCHEMAS, TIDY_TABLES, SourceTables
+from shelfspark.sources.tables import SCHEMAS, SITE_FACT_TABLES, TIDY_TABLES, SourceTables
 from shelfspark.sources.workbooks import read_workbooks, workbook_times
 
 # Columns of the stacked fact table, in order.
@@ -113,6 +115,29 @@ def stored_master_lookup(spark: SparkSession, folder: str, partner: str | None =
     return stored_table_lookup(spark, folder, "master", partner)
 
 
+def withdraw_workbooks(spark: SparkSession, folder: str, name_part: str, output_dir: str | None = None) -> DataFrame:
+    """Take the workbooks whose name contains ``name_part`` back out of the stored
+    site master, as if their partners had never sent them.
+
+    First the master is stored with all workbooks, and beside it what each workbook
+    says about each spelling. The correction then reads no facts: it drops the
+    withdrawn workbooks' part, derives the sites they name from the rest, and
+    writes the corrected master.
+    """
+    t = SourceTables(spark, folder)
+    out = job_dir(spark, "workbook_withdrawal", folder, output_dir)
+    build_site_master(spark, folder, f"{out}/before")
+    states = _write_parquet(merged_states(fact_fields(*[t.table(name) for name in SITE_FACT_TABLES]), "workbook", "location"), f"{out}/states")
+    withdrawn = states.select("workbook").distinct().where(F.col("workbook").contains(name_part))
+    master, _ = without_workbooks(spark.read.parquet(f"{out}/before/master"), states, withdrawn, t.site_registry, alias_lookup(t.site_aliases))
+    return _write_parquet(master.orderBy(*mst.master_order()), f"{out}/master").orderBy(*mst.master_order())
+
+
+def workbook_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """The site master without the workbooks of the second quarter of 2023."""
+    return withdraw_workbooks(spark, folder, "_2023_q2_")
+
+
 def registry_validation(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Check every registry row; write invalid rows (all columns and their
     issues) to a quarantine table and valid rows onward. Returns

@@ -17,9 +17,9 @@ from pyspark.sql.utils import AnalysisException
 from shelfspark.functions.text import coerce_number, first_number, normalize_period
 from shelfspark.operators import master as mst
 from shelfspark.operators.aliases import alias_lookup
-from shelfspark.operators.measures import share_pct
+from shelfspark.operators.site_states import OWN_COLUMNS, fact_fields, master_rows, merged_states, with_shares
 from shelfspark.session import job_dir
-from shelfspark.sources.tables import SourceTables, read_stream
+from shelfspark.sources.tables import SITE_FACT_TABLES, SourceTables, read_stream
 from shelfspark.streaming.sinks import current_rows, run_to_completion, store_batch, upsert_batches
 
 
@@ -120,42 +120,6 @@ def streaming_arrivals_by_month(spark: SparkSession, folder: str, output_dir: st
                         "window_start timestamp_ntz, partner string, n_rows bigint")
 
 
-def _site_fact_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
-    """The four site fact streams in one shape: spelling plus per-source fields."""
-    def read(name):
-        return read_stream(spark, folder, name, max_files_per_trigger).withColumn("_src", F.lit(name))
-
-    d = read("dissemination").where(F.col("location") != "TOTAL").select(
-        "location", "_src", F.col("books_distributed").alias("d_books"), F.col("category").alias("d_cat"))
-    period = F.col("np")
-    e = read("enrollment").withColumn("np", normalize_period("period")).select(
-        "location", "_src", F.struct(period.isNull().alias("p_null"), period.alias("period"), "received_at",
-                                     "workbook", "enrollment_count").alias("e_best"))
-    u = read("library_usage").withColumn("np", normalize_period("period")).select(
-        "location", "_src", F.struct(period.isNull().alias("p_null"), period.alias("period"), "received_at",
-                                     "workbook", "circulation", "program_attendance", "visitation").alias("u_best"))
-    r = read("reading_logs").select(
-        "location", "_src",
-        F.coalesce(coerce_number("books_read"), F.lit(0.0)).alias("r_books"),
-        F.coalesce(coerce_number("met_minimum"), F.lit(0.0)).alias("r_met"))
-    return d.unionByName(e, allowMissingColumns=True).unionByName(u, allowMissingColumns=True) \
-        .unionByName(r, allowMissingColumns=True)
-
-
-def _reductions(df: DataFrame, key: str) -> DataFrame:
-    """The four per-site reductions as one mergeable aggregate: applied to fact
-    rows per spelling in the stream, and again to spelling states per key."""
-    cats = (F.collect_set("d_cat") if "d_cat" in df.columns
-            else F.array_distinct(F.flatten(F.collect_list("d_cats"))))
-    has_d = F.max(F.col("_src") == "dissemination") if "_src" in df.columns else F.max("has_d")
-    has_r = F.max(F.col("_src") == "reading_logs") if "_src" in df.columns else F.max("has_r")
-    return df.groupBy(key).agg(
-        has_d.alias("has_d"), F.sum("d_books").alias("d_books"), cats.alias("d_cats"),
-        F.max("e_best").alias("e_best"), F.max("u_best").alias("u_best"),
-        has_r.alias("has_r"), F.sum("r_books").alias("r_books"), F.sum("r_met").alias("r_met"),
-    )
-
-
 def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a stored site master current as fact rows arrive.
@@ -175,45 +139,21 @@ def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str |
     t = SourceTables(spark, folder)
     registry = t.site_registry
     lookup = alias_lookup(t.site_aliases)
-    per_spelling = _reductions(_site_fact_stream(spark, folder, max_files_per_trigger), "location")
+    streams = [read_stream(spark, folder, name, max_files_per_trigger) for name in SITE_FACT_TABLES]
+    per_spelling = merged_states(fact_fields(*streams).drop("workbook"), "location")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, spellings, ["location"], batch_id)
         arrived = spark.read.parquet(f"{spellings}/changes/batch_id={batch_id}")
         changed = arrived.select("location").join(lookup, "location").select("location_key").distinct()
-        store_batch(rows(changed, current_rows(spark, spellings, ["location"], up_to_batch=batch_id)),
-                    store, ["location_key"], batch_id)
-
-    def rows(changed: DataFrame, state: DataFrame) -> DataFrame:
-        """Master rows of the changed sites from all their spellings' states."""
-        named = lookup.join(changed, "location_key", "left_semi")
-        per_site = _reductions(state.join(named, "location"), "location_key")
-        distribution = per_site.where(F.col("has_d")).select(
-            "location_key", F.coalesce("d_books", F.lit(0)).cast("bigint").alias("books_distributed"),
-            F.when(F.size("d_cats") > 0, F.array_join(F.array_sort("d_cats"), "; "))
-            .alias("dissemination_categories"))
-        enrollment = per_site.where(F.col("e_best").isNotNull()).select(
-            "location_key", F.col("e_best.period").alias("enrollment_period"),
-            F.col("e_best.enrollment_count").alias("children_served"))
-        usage = per_site.where(F.col("u_best").isNotNull()).select(
-            "location_key", F.col("u_best.period").alias("circulation_period"),
-            F.col("u_best.circulation").alias("circulation_raw"),
-            F.col("u_best.program_attendance").alias("program_attendance"),
-            F.col("u_best.visitation").alias("visitation_raw"),
-            first_number("u_best.circulation").alias("circulation_numeric"),
-            first_number("u_best.visitation").alias("visitation_numeric"))
-        logs = per_site.where(F.col("has_r")).select(
-            "location_key", F.col("r_books").alias("books_read_total"),
-            F.col("r_met").alias("participants_met_minimum"))
-        sites = registry.join(changed, "location_key", "left_semi")
-        return mst.combine_site_facts(sites, distribution, enrollment, usage, logs).select(*kept)
+        states = current_rows(spark, spellings, ["location"], up_to_batch=batch_id)
+        store_batch(master_rows(changed, states, registry, lookup), store, ["location_key"], batch_id)
 
-    kept = [c for c in mst.MASTER_COLUMNS if c != "pct_of_ecosystem_books"]
     _seed_master(registry, store)
     for name, table in (("registry", registry), ("aliases", t.site_aliases)):
         table.write.mode("ignore").parquet(f"{base}/first_{name}")
     run_to_completion(per_spelling.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    stored = current_rows(spark, store, ["location_key"]).select(*kept)
+    stored = current_rows(spark, store, ["location_key"]).select(*OWN_COLUMNS)
     edited = _edited_sites(registry, spark.read.parquet(f"{base}/first_registry"),
                            t.site_aliases, spark.read.parquet(f"{base}/first_aliases")).checkpoint()
     if not edited.isEmpty():
@@ -222,10 +162,8 @@ def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str |
         except AnalysisException:  # no fact has arrived yet
             state = spark.createDataFrame([], per_spelling.schema)
         stored = (stored.join(edited, "location_key", "left_anti").join(registry, "location_key", "left_semi")
-                  .unionByName(rows(edited, state)))
-    total = stored.select(F.sum("books_distributed")).scalar()
-    with_share = stored.withColumn("pct_of_ecosystem_books", share_pct(F.col("books_distributed"), total))
-    return with_share.select(*mst.MASTER_COLUMNS).orderBy(*mst.master_order())
+                  .unionByName(master_rows(edited, state, registry, lookup)))
+    return with_shares(stored).orderBy(*mst.master_order())
 
 
 def _edited_sites(registry: DataFrame, first_registry: DataFrame, aliases: DataFrame,
@@ -259,5 +197,4 @@ def _seed_master(registry: DataFrame, store: str) -> None:
                                   "circulation_numeric double, visitation_numeric double"),
         spark.createDataFrame([], "location_key string, books_read_total double, "
                                   "participants_met_minimum double"))
-    rows.select(*[c for c in mst.MASTER_COLUMNS if c != "pct_of_ecosystem_books"]) \
-        .write.mode("overwrite").parquet(f"{store}/changes/batch_id=-1")
+    rows.select(*OWN_COLUMNS).write.mode("overwrite").parquet(f"{store}/changes/batch_id=-1")
