@@ -171,3 +171,26 @@ def replenishment_forecast(monthly: DataFrame, recent: int = 24, months_back: in
                 .alias("predicted_books"),
                 actual.alias("actual_books"))
     )
+
+
+def reading_log_versions(reading_logs: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every figure that a site reported for a month, with the time it stood.
+
+    Later reports replace earlier ones; of those received at one instant the greatest
+    workbook counts, then the largest figure. Equal figures in a row are one version,
+    valid until the next one begins. Repeated reports are reduced per spelling before
+    they are shuffled, and a window holds one site's reports of one month.
+    """
+    best = F.max(F.struct("workbook", "figure")).alias("best")
+    reports = (
+        reading_logs.select("location", "period", "received_at", "workbook", coerce_number("books_read").alias("figure"))
+        .where("figure is not null").groupBy("location", "period", "received_at").agg(best)
+        .withColumn("period", normalize_period("period")).where(is_month("period"))
+        .join(alias_lookup(aliases), "location")
+        .groupBy("location_key", "period", "received_at").agg(F.max("best").alias("best"))
+        .select("location_key", "period", "received_at", F.col("best.figure").alias("books_read"))
+    )
+    month = Window.partitionBy("location_key", "period").orderBy("received_at")
+    changes = reports.withColumn("before", F.lag("books_read").over(month)).where(~F.col("before").eqNullSafe(F.col("books_read")))
+    return changes.select("location_key", "period", F.row_number().over(month).cast("bigint").alias("version"), "books_read",
+                          F.col("received_at").alias("valid_from"), F.lead("received_at").over(month).alias("valid_to"))

@@ -15,6 +15,7 @@ from shelfspark.functions.text import coerce_number, first_number, normalize_per
 from shelfspark.operators import aliases as al
 from shelfspark.operators import geo, grids, history, namesakes, quality, reports, sketches, trends, unpivot
 from shelfspark.operators import measures as ms
+from shelfspark.operators.shipments import allocate_shipment
 from shelfspark.sources.tables import SITE_FACT_TABLES, TIDY_TABLES, SourceTables
 
 
@@ -363,6 +364,22 @@ def monthly_books_running_total(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_books_running_total(trends.monthly_books(t.reading_logs, t.site_aliases))
 
 
+def reading_log_versions(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return trends.reading_log_versions(t.reading_logs, t.site_aliases)
+
+
+def book_shipment_allocation(spark: SparkSession, folder: str, shipment: int = 1_000_000) -> DataFrame:
+    """The next shipment divided among the sites that have children: most to those
+    with the fewest books per child."""
+    t = SourceTables(spark, folder)
+    children = ms.latest_enrollment(t.enrollment, t.site_aliases).where("children_served > 0").select("location_key", "children_served")
+    books = ms.site_distribution(t.dissemination, t.site_aliases).select("location_key", "books_distributed")
+    sites = (t.site_registry.select("location_key", "partner").join(children, "location_key").join(books, "location_key", "left")
+             .fillna(0, "books_distributed"))
+    return allocate_shipment(sites, shipment)
+
+
 def partner_monthly_books(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return trends.partner_monthly_books(trends.monthly_books(t.reading_logs, t.site_aliases), t.site_registry)

@@ -10,7 +10,7 @@ bounded by the number of result keys (sites, months), not by the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -120,6 +120,55 @@ def streaming_arrivals_by_month(spark: SparkSession, folder: str, output_dir: st
                         "window_start timestamp_ntz, partner string, n_rows bigint")
 
 
+def silences(states: DataFrame, aliases: DataFrame, registry: DataFrame, days: int) -> DataFrame:
+    """Every silence of a site that is longer than ``days`` by the latest arrival.
+
+    ``states`` has the first and last arrival per spelling and span of ``days``;
+    arrivals within one span are never too far apart, so only the steps from span to
+    span are looked at: a few rows per site.
+    """
+    present = states.select(F.max("last")).scalar()
+    spans = states.join(alias_lookup(aliases), "location").groupBy("location_key", "span").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    following = F.lead("first").over(Window.partitionBy("location_key").orderBy("span"))
+    due = F.col("last") + F.make_dt_interval(F.lit(days))
+    return (spans.withColumn("until", F.coalesce(following, present)).where(F.col("until") > due)
+            .join(registry.select("location_key", "partner"), "location_key", "left")
+            .select("location_key", F.col("last").alias("last_received"), due.alias("alert_at"), "partner"))
+
+
+def silent_site_alerts(spark: SparkSession, folder: str, output_dir: str | None = None,
+                       max_files_per_trigger: int | None = None, days: int = 180) -> DataFrame:
+    """Raise an alert when a site sends no reading log for more than ``days``.
+
+    The time of the stream is the latest arrival of any row, so a site's alert comes
+    due while others report. After each batch, alerts that are due and were not raised
+    before are stored as that batch's; a batch that runs again replaces its own. Rows
+    may come in any order: an alert that a late row refutes is no longer returned.
+    """
+    base = job_dir(spark, "silent_site_alerts", folder, output_dir)
+    store, raised, checkpoint = f"{base}/arrivals", f"{base}/raised", f"{base}/checkpoint"
+    t = SourceTables(spark, folder)
+    span = F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / (days * 86_400_000_000))
+    arrivals = read_stream(spark, folder, "reading_logs", max_files_per_trigger).groupBy("location", span.alias("span")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    keys, alert = ["location", "span"], ["location_key", "last_received"]
+
+    def due(batch_id: int | None = None) -> DataFrame:
+        states = current_rows(spark, store, keys, arrivals_schema, up_to_batch=batch_id)
+        return silences(states, t.site_aliases, t.site_registry, days)
+
+    def raise_new(batch: DataFrame, batch_id: int) -> None:
+        store_batch(batch, store, keys, batch_id)
+        before = current_rows(spark, raised, alert, alerts_schema, up_to_batch=batch_id - 1)
+        store_batch(due(batch_id).join(before, alert, "left_anti"), raised, alert, batch_id)
+
+    arrivals_schema = "location string, span bigint, first timestamp_ntz, last timestamp_ntz"
+    alerts_schema = "location_key string, last_received timestamp_ntz, alert_at timestamp_ntz, partner string"
+    run_to_completion(arrivals.writeStream.outputMode("update").foreachBatch(raise_new), checkpoint)
+    return current_rows(spark, raised, alert, alerts_schema).join(due(), alert, "left_semi").select(*alert, "alert_at", "partner")
+
+
 def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a stored site master current as fact rows arrive.
