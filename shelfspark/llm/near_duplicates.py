@@ -30,6 +30,8 @@ from shelfspark.llm.tables import KeyFilter, by_size, connected, stored
 
 BLOCK = 256
 _BATCH = 16
+# From so many survivors on, all sets between them are counted in one go.
+_FEW = 16
 
 
 def pruning_bounds(hashes: int, similarity: float, miss: float) -> list[tuple[int, int]]:
@@ -58,7 +60,11 @@ def links(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent:
     within one group are not compared.
     """
     begins = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
-    signatures = MinHash(hashes)(np.concatenate(sets), begins)
+    values = np.concatenate(sets)
+    signatures = MinHash(hashes)(values, begins)
+    # The sets in small numbers: marking one set's members tells what the others share with it.
+    values = np.unique(values, return_inverse=True)[1]
+    marked = np.zeros(len(values) and int(values.max()) + 1, bool)
     bounds = pruning_bounds(hashes, percent / 100, miss)
     sizes, groups, found = np.diff(begins), groups.copy(), []
     for i in range(len(ids) - 1):
@@ -71,11 +77,18 @@ def links(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent:
             matches += (signatures[left, start:n] == signatures[i, start:n]).sum(axis=1)
             keep = matches >= needed
             left, matches, start = left[keep], matches[keep], n
-        for j in left:
-            if groups[j] == groups[i]:
-                continue
-            shared = np.intersect1d(sets[i], sets[j], assume_unique=True).size
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+        if not len(left):
+            continue
+        own = values[begins[i] : begins[i + 1]]
+        marked[own] = True
+        if len(left) < _FEW:
+            shared = np.array([np.count_nonzero(marked[values[begins[j] : begins[j + 1]]]) for j in left])
+        else:
+            first, last = left[0], left[-1]
+            shared = np.add.reduceat(marked[values[begins[first] : begins[last + 1]]], begins[first : last + 1] - begins[first], dtype=np.int64)[left - first]
+        marked[own] = False
+        for j in left[100 * shared >= percent * (sizes[i] + sizes[left] - shared)]:
+            if groups[j] != groups[i]:
                 found.append((int(ids[i]), int(ids[j])))
                 groups[groups == groups[j]] = groups[i]
     return found
