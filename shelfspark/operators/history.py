@@ -1,9 +1,9 @@
 """The partner summary as it stood at the end of every month.
 
 Facts are first reduced per spelling and month of arrival, then per site and
-month. A site's figures stay as they are from one month with arrivals to its
-next, so each such stretch is spread over its months and summed per partner:
-the fact tables are read once, however many months there are.
+month. What changes in a month is summed per partner, and a running total over a
+partner's months gives its figures: the fact tables are read once and no site is
+repeated, however many months there are.
 """
 
 from __future__ import annotations
@@ -64,23 +64,21 @@ def partner_summary_history(registry: DataFrame, aliases: DataFrame, disseminati
     by_month = Window.partitionBy("location_key").orderBy("month")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
     standing = _changes(aliases, *facts).select(
-        "location_key", "month", F.lead("month").over(by_month).alias("until"),
-        F.sum("books").over(so_far).alias("books_distributed"),
-        F.max("enrolled").over(so_far)["enrollment_count"].alias("children_served"),
-        first_number(F.max("used").over(so_far)["circulation"]).alias("circulation"),
-        F.sum("read").over(so_far).alias("books_read_total"),
+        "location_key", "month", F.col("books").alias("books_distributed"), F.col("read").alias("books_read_total"),
+        F.coalesce(F.max("enrolled").over(so_far)["enrollment_count"], F.lit(0)).alias("children_served"),
+        F.coalesce(first_number(F.max("used").over(so_far)["circulation"]), F.lit(0.0)).alias("circulation"),
     )
+    # The latest row of a site replaces the one before: only the difference counts.
+    changes = standing.withColumns({c: F.col(c) - F.coalesce(F.lag(c).over(by_month), F.lit(0)) for c in ("children_served", "circulation")})
     figures = ["children_served", "books_distributed", "books_read_total", "circulation"]
-    spread = (
-        standing.join(registry.select("location_key", "partner"), "location_key").withColumn("months", month_list)
-        .withColumn("month", F.explode(F.filter("months", lambda m: (m >= F.col("month"))
-                                                & (F.col("until").isNull() | (m < F.col("until"))))))
-    )
     every = registry.select("partner").distinct().withColumn("month", F.explode(month_list))
-    sums = (
-        spread.select("month", "partner", *figures).unionByName(every, allowMissingColumns=True)
-        .groupBy("month", "partner").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures])
+    monthly = (
+        changes.join(registry.select("location_key", "partner"), "location_key").select("month", "partner", *figures)
+        .unionByName(every, allowMissingColumns=True)
+        .groupBy("partner", "month").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures])
     )
+    partner_so_far = Window.partitionBy("partner").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    sums = monthly.select("month", "partner", *[F.sum(c).over(partner_so_far).alias(c) for c in figures])
     totals = sums.groupBy("month").agg(F.sum("books_distributed").alias("all_books"))
     return sums.join(totals, "month").select(
         "month", "partner", F.col("children_served").cast("bigint").alias("children_served"),
