@@ -15,6 +15,7 @@ from shelfspark.functions.text import coerce_number, first_number, normalize_per
 from shelfspark.operators import aliases as al
 from shelfspark.operators import geo, grids, history, namesakes, quality, reports, sketches, trends, unpivot
 from shelfspark.operators import measures as ms
+from shelfspark.operators.nearest_place import nearest_library as nearest_library_of
 from shelfspark.operators.shipments import allocate_shipment
 from shelfspark.sources.tables import SITE_FACT_TABLES, TIDY_TABLES, SourceTables
 
@@ -424,6 +425,12 @@ def registry_namesakes(spark: SparkSession, folder: str) -> DataFrame:
     return namesakes.registry_namesakes(SourceTables(spark, folder).site_registry)
 
 
+def nearest_library(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest library for every other site, to see where children have none within reach."""
+    t = SourceTables(spark, folder)
+    return nearest_library_of(t.site_registry, ms.latest_enrollment(t.enrollment, t.site_aliases))
+
+
 # Approximate summaries ---------------------------------------------------------
 
 def approx_books_read_quantiles(spark: SparkSession, folder: str) -> DataFrame:

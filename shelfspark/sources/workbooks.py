@@ -168,3 +168,45 @@ def workbook_times(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     name = F.element_at(F.split("path", "/"), -1).alias("workbook")
     return _files(spark, folder, pattern).groupBy(name).agg(
         F.max("modificationTime").cast("timestamp_ntz").alias("received_at"))
+
+
+DELIVERY_SCHEMA = f"path string, delivered timestamp, problem string, {GRID_SCHEMA}"
+
+
+def _open_deliveries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, delivered, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
+            name = posixpath.basename(path)
+            try:
+                rows, problem = list(parse_workbook(name, bytes(content))), None
+            except MemoryError:
+                raise
+            except Exception as error:  # whatever is wrong with one file must not stop the others
+                rows, problem = [], f"{type(error).__name__}: {error}"
+            out = pd.DataFrame([(name, None, None, None), *rows], columns=["workbook", "sheet", "row_idx", "cells"])
+            out["row_idx"] = out["row_idx"].astype("Int32")
+            out.insert(0, "path", path)
+            out.insert(1, "delivered", delivered)
+            out.insert(2, "problem", problem)
+            yield out
+
+
+def open_deliveries(files: DataFrame) -> DataFrame:
+    """Grid rows of delivered workbook files, with the file's path and time.
+
+    Every file also gives one row without a sheet. Where the file is no readable
+    workbook, that row is the only one and names the ``problem``.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return files.select("path", "modificationTime", "content").mapInPandas(_open_deliveries, DELIVERY_SCHEMA)
+
+
+def stream_workbooks(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Workbook files as a stream, as they arrive in ``folder`` or folders below it."""
+    reader = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+              .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+              # By default, files a week older than the newest are passed over.
+              .option("maxFileAge", "36500d"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder)

@@ -198,7 +198,7 @@ def master_upsert_on_arrival(spark: SparkSession, folder: str, output_dir: str |
         states = current_rows(spark, spellings, ["location"], up_to_batch=batch_id)
         store_batch(master_rows(changed, states, registry, lookup), store, ["location_key"], batch_id)
 
-    _seed_master(registry, store)
+    seed_master(registry, store)
     for name, table in (("registry", registry), ("aliases", t.site_aliases)):
         table.write.mode("ignore").parquet(f"{base}/first_{name}")
     run_to_completion(per_spelling.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
@@ -227,7 +227,7 @@ def _edited_sites(registry: DataFrame, first_registry: DataFrame, aliases: DataF
     return differing(registry, first_registry).select("location_key").union(keys).distinct()
 
 
-def _seed_master(registry: DataFrame, store: str) -> None:
+def seed_master(registry: DataFrame, store: str) -> None:
     """Store every registry site with empty measures, once, as batch -1, so
     sites that never receive a fact still have their master row."""
     spark = registry.sparkSession
