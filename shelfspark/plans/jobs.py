@@ -15,6 +15,7 @@ from shelfspark.functions.text import coerce_number, first_number, normalize_per
 from shelfspark.operators import aliases as al
 from shelfspark.operators import geo, grids, history, namesakes, quality, reports, sketches, trends, unpivot
 from shelfspark.operators import measures as ms
+from shelfspark.operators.depots import book_depots as book_depots_of
 from shelfspark.operators.nearest_place import nearest_library as nearest_library_of
 from shelfspark.operators.shipments import allocate_shipment
 from shelfspark.sources.tables import SITE_FACT_TABLES, TIDY_TABLES, SourceTables
@@ -431,6 +432,12 @@ def nearest_library(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_library_of(t.site_registry, ms.latest_enrollment(t.enrollment, t.site_aliases))
 
 
+def book_depots(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five sites per partner as book depots, and the depot that serves each site."""
+    t = SourceTables(spark, folder)
+    return book_depots_of(t.site_registry, ms.site_distribution(t.dissemination, t.site_aliases))
+
+
 # Approximate summaries ---------------------------------------------------------
 
 def approx_books_read_quantiles(spark: SparkSession, folder: str) -> DataFrame:
