@@ -2,7 +2,7 @@ import random
 import re
 
 from shelfspark.operators.aliases import fuzzy_alias_suggestions
-from shelfspark.operators.typos import close_spellings
+from shelfspark.operators.typos import close_spellings, letter_keys
 
 
 def edits(a, b):
@@ -46,3 +46,11 @@ def test_suggestions_for_typing_errors(spark):
     got = {r.location: (r.location_key, r.n_candidates, r.edits) for r in fuzzy_alias_suggestions(registry, aliases, facts).collect()}
     assert got == {"AA: Okaford School": ("k1", 1, 2), "AA Oakford Schol": ("k1", 1, 1), "BB: Elm Libary 2": ("k3", 1, 1),
                    "AA: Ashdabe": (None, 2, 1), "AA: Ashdale": ("k4", 1, 0)}
+
+
+def test_index_of_long_spellings_is_small_and_stays_on_the_executors(spark):
+    name = "alderredmereconsolidatedearlylearningcenterandfamilyliteracyannexformerlytheupperstreetreadingroom"
+    texts = spark.createDataFrame([(name,)], "form string")
+    assert letter_keys(texts, "form").count() <= 1 + 26 + 26 * 27 // 2
+    plan = close_spellings(texts, texts, "form")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
