@@ -9,9 +9,9 @@ aligned block of 4096 leaves is a subtree that a task can build alone:
 2. Downwards, each block gets the siblings of all nodes above it. With them a task
    knows the whole proof of every leaf, without holding more than its own blocks.
 
-To check a copy of the data, a leaf that changed makes a new version of its block's
-tree: only its ancestors are copied and all else is shared. Above the block, the
-version goes on over the siblings handed down. Its root differs from the manifest's.
+To check a copy of the data, every leaf as it is there makes a new version of the
+tree up to the root: only its ancestors are made anew, in its own block and above it,
+and all else is shared. The new root is the manifest's only if the leaf is unchanged.
 """
 
 from __future__ import annotations
@@ -67,6 +67,18 @@ def with_leaf(root: Node, height: int, place: int, leaf: str) -> Node:
     return parent((*root.children[:at], with_leaf(root.children[at], height - 1, rest, leaf), *root.children[at + 1 :]))
 
 
+def raised(version: Node, above: Sequence[tuple[Sequence[Node], Sequence[Node]]]) -> Node:
+    """The version of a whole tree, given that of a subtree and the nodes that stand
+    before and after it and each of its ancestors."""
+    for before, after in above:
+        version = parent((*before, version, *after))
+    return version
+
+
+def _nodes(digests: str) -> tuple[Node, ...]:
+    return tuple(Node(digests[i : i + 64]) for i in range(0, len(digests), 64))
+
+
 def siblings(root: Node, height: int, place: int) -> list[tuple[str, str]]:
     """What stands before and after the leaf and each of its ancestors among the
     children of one parent, from the leaf upwards."""
@@ -166,8 +178,8 @@ def dataset_manifest(docs: DataFrame, claimed: Column | None = None, id_col: str
     order of id, nulls first, and then of their digests, so rows that are equal
     are interchangeable. Groups stand in order of their name, null first.
     ``claimed`` is the leaf that a copy of the data has for the row, null where it
-    is the same; ``folded_root`` is the root with it, and ``verified`` says whether
-    that is the manifest's. An empty table gives none. Other columns are ignored.
+    is the same; ``folded_root`` is the root worked out from the row's leaf there, and
+    ``verified`` says whether that is the manifest's. An empty table gives none. Other columns are ignored.
     """
     leaves = stored(docs.select(
         F.col(id_col).alias("id"), F.col(group_col).cast("string").alias("name"),
@@ -198,13 +210,11 @@ def dataset_manifest(docs: DataFrame, claimed: Column | None = None, id_col: str
         for tree, block, height, part in _blocks(nodes):
             own_root = grown(part["node"].to_pylist(), height)
             path = over[tree, block]
-            above = "".join(x for pair in zip(path["before"], path["after"], strict=True) for x in pair)
+            beside = list(zip(path["before"], path["after"], strict=True))
+            above, shared = "".join(x for pair in beside for x in pair), [(_nodes(b), _nodes(a)) for b, a in beside]
             for row in part.select(["id", "place", "node", "claimed"]).to_pylist():
-                place, folded = row["place"] % BLOCK, root
-                if row["claimed"]:
-                    folded = with_leaf(own_root, height, place, row["claimed"]).digest
-                    for before, after in zip(path["before"], path["after"], strict=True):
-                        folded = combined(before, folded, after)
+                place = row["place"] % BLOCK
+                folded = raised(with_leaf(own_root, height, place, row["claimed"] or row["node"]), shared).digest
                 own = "".join(x for pair in siblings(own_root, height, place) for x in pair)
                 found.append((row["id"], row["node"], path["subroot"], root, combined(own, above), folded, folded == root))
         columns = list(zip(*found, strict=True)) or [()] * 7

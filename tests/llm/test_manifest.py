@@ -3,6 +3,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from shelfspark.llm import manifest
 from shelfspark.llm.manifest import dataset_manifest, grown, row_digest, siblings, with_leaf
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string, leaf string, tree int"
@@ -78,3 +79,13 @@ def test_versions_share_all_but_the_ancestors():
     for before, after in siblings(tree, 3, 77):
         folded = digest(before + folded + after)
     assert folded == new.digest
+
+
+def test_unchanged_rows_are_checked_too(table, monkeypatch):
+    """Siblings damaged on purpose for the test: no row's leaf leads to the root any more."""
+    paths = manifest._paths
+    damaged = [F.transform(c, lambda digests: F.translate(digests, "0123456789", "1234567890")).alias(c) for c in ("before", "after")]
+    monkeypatch.setattr(manifest, "_paths", lambda *given: paths(*given).select("tree", "place", *damaged))
+    rows = [(i, f"source {i % 2}", "en", 1, f"Text {i}", None, None) for i in range(40)]
+    got = dataset_manifest(table(rows, SCHEMA)).collect()
+    assert len(got) == 40 and not any(r.verified or r.folded_root == r.root for r in got)
