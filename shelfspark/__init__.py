@@ -15,4 +15,4 @@ Layout:
 - ``streaming``: incremental versions of the per-site jobs.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.plans import build, jobs
-from shelfspark.sources.tables import read_table
+from shelfspark.sources.tables import SCHEMAS, read_table
 from shelfspark.streaming import jobs as streams
 from shelfspark.streaming import sinks
 
@@ -92,6 +92,18 @@ def test_restartable_load_neither_loses_nor_doubles(spark, data_dir, scratch, mo
     assert files.groupBy("workbook").count().where("count > 1").isEmpty()
 
 
+def test_load_of_many_small_workbooks_makes_few_files(spark, scratch):
+    """Rows without a workbook are loaded like those of any other, and once only."""
+    workbook = F.when(F.col("id") > 0, F.concat(F.lit("book "), (F.col("id") % 300).cast("string")))
+    empty = spark.createDataFrame([], SCHEMAS["reading_logs"])
+    rows = spark.range(600).select(workbook.alias("workbook"), F.col("id").cast("string").alias("books_read"))
+    empty.unionByName(rows, allowMissingColumns=True).write.parquet(f"{scratch}/in/reading_logs.parquet")
+    logs = read_table(spark, f"{scratch}/in", "reading_logs")
+    for _ in range(2):
+        assert _same(build.restartable_log_load(spark, f"{scratch}/in", f"{scratch}/out", n_chunks=2), logs)
+    assert len(spark.read.parquet(f"{scratch}/out/target").inputFiles()) <= 2 * 8
+
+
 def test_master_follows_edits_of_sites_and_aliases(spark, data_dir, scratch):
     """Sites and spellings added between two runs, though no new fact arrives."""
     src, folder = str(data_dir / "odd"), f"{scratch}/tables"
