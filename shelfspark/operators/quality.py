@@ -9,6 +9,7 @@ from shelfspark.functions.text import coerce_number, first_number, normalize_per
 from shelfspark.operators.aliases import alias_lookup
 
 SUBTOTAL = "TOTAL"
+ROWS_PER_TASK = 500_000
 
 
 def gap_flags_column() -> Column:
@@ -71,9 +72,17 @@ def registry_issues(registry: DataFrame, site_types: DataFrame) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct rows (nulls equal) and repeats of one table, in one
-    aggregation pass: group by every column, then count groups."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows, distinct rows (nulls equal) and repeats of one table.
+
+    Equal rows are counted by a SHA-256 digest of all their values, each with its
+    length. There is a task for about every half a million rows, so what one holds doesn't
+    grow with the table.
+    """
+    values = [F.col(c).cast("string") for c in df.columns]
+    digest = F.unhex(F.sha2(F.concat(*[
+        F.when(v.isNull(), "-").otherwise(F.concat(F.octet_length(v), F.lit(":"), v)) for v in values]), 256))
+    groups = (df.select(digest.alias("row")).repartition(1 + df.count() // ROWS_PER_TASK, "row")
+              .groupBy("row").agg(F.count(F.lit(1)).alias("_n")))
     return groups.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),

@@ -5,6 +5,7 @@ import datetime
 
 import pytest
 
+from shelfspark.operators import quality
 from shelfspark.plans import build, jobs
 from shelfspark.sources.tables import SCHEMAS
 
@@ -221,3 +222,13 @@ def test_reporting_completeness_against_brute_force(spark):
     assert got == expected
     assert got[("a", "2022-23")] == (True, False, True, 2, "library_usage")
     assert got[("c", "2023-24")] == (True, False, True, 2, "library_usage")
+
+
+def test_repeated_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    rows = [("a", "1:b", 1), ("a1:", "b", 1), (None, "-", 1), ("-", None, 1), ("", None, 1), (None, None, None)] * 2 + [("a", "1:b", 1)] * 20
+    df = spark.createDataFrame(rows, "x string, y string, n int")
+    got = quality.repeated_rows(df, "t")
+    assert [tuple(r) for r in got.collect()] == [("t", 32, 6, 26)]
+    assert "hashpartitioning(row" in (plan := got._jdf.queryExecution().toString()) and ", 4), REPARTITION_BY_NUM" in plan
+    assert [tuple(r) for r in quality.repeated_rows(df.limit(0), "t").collect()] == [("t", 0, 0, 0)]
